@@ -8,15 +8,12 @@ on the map side.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickerpulse.functions.numeric import EXACT, clean_score, exact_mean, is_scored
 from tickerpulse.functions.text import non_blank_or_null, strip
+from tickerpulse.functions.frequent import MG_SCHEMA, misra_gries
 from tickerpulse.functions.times import days_before, parse_published_at, zone_kind
 from tickerpulse.operators.ordering import top_n_per_group
 from tickerpulse.operators.report import LABELS, reference_date
@@ -251,31 +248,6 @@ def approx_sentiment_quantiles(store: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-# Counters kept per partition by the frequent-items summary; the undercount of any publisher
-# is at most N / (MG_COUNTERS + 1).
-MG_COUNTERS = 399
-
-_MG_SCHEMA = T.StructType(
-    [T.StructField("source", T.StringType()), T.StructField("count", T.LongType()), T.StructField("is_total", T.BooleanType())]
-)
-
-
-def _misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Mergeable Misra-Gries summary of one partition, folded one Arrow batch at a time."""
-    summary = pd.Series(dtype="int64")
-    total = 0
-    for batch in batches:
-        names = batch["source"].dropna()
-        total += len(names)
-        merged = summary.add(names.value_counts(), fill_value=0).astype("int64")
-        if len(merged) > MG_COUNTERS:
-            cut = merged.nlargest(MG_COUNTERS + 1).iloc[-1]
-            merged = merged[merged > cut] - cut
-        summary = merged
-    out = pd.DataFrame({"source": summary.index.astype(object), "count": summary.values.astype("int64"), "is_total": False})
-    yield pd.concat([out, pd.DataFrame({"source": [None], "count": [total], "is_total": [True]})], ignore_index=True)
-
-
 def approx_top_sources(corpus: DataFrame, share: float = 0.01) -> DataFrame:
     """Publishers carrying at least `share` of the corpus, in one bounded-memory pass.
 
@@ -285,7 +257,7 @@ def approx_top_sources(corpus: DataFrame, share: float = 0.01) -> DataFrame:
     share / 2.
     """
     names = corpus.select(F.col("source.name").alias("source"))
-    summaries = names.mapInPandas(_misra_gries, _MG_SCHEMA)
+    summaries = names.mapInPandas(misra_gries, MG_SCHEMA)
     merged = summaries.groupBy("is_total", "source").agg(F.sum("count").alias("est_count"))
     total = merged.filter("is_total").select(F.col("est_count").alias("_n"))
     return (
