@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerpulse.functions.text import col_of
 
 # Decimal type used to average scores exactly, independent of row order.
-EXACT = "decimal(38,18)"
+EXACT = "decimal(38,10)"
 
 
 def clean_score(c: Column | str) -> Column:
