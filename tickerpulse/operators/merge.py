@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tickerpulse.functions.keys import article_key, news_id
 from tickerpulse.operators.ordering import global_rank, keep_first
 from tickerpulse.operators.pages import PAGE_KEY, article_rows, cut_pages, with_arrival_rank
+from tickerpulse.session import bounded_broadcast
 
 POSITION = ["batch_id", "entry", "from_date", "to_date", "page", "pos"]
 BATCH_TEXT = ["source", "author", "title", "description", "url", "publishedAt", "content_snippet"]
@@ -174,26 +175,7 @@ class RunMerge:
 
     def metrics(self) -> DataFrame:
         """Rows retrieved, stored, new and final per upper-cased ticker and in total."""
-        stages = [
-            self.deduped.select(F.col("Ticker"), F.lit("retrieved").alias("stage")),
-            self.new_rows.select(F.col("Ticker"), F.lit("new").alias("stage")),
-            self.final.select(F.upper("Ticker").alias("Ticker"), F.lit("final").alias("stage")),
-        ]
-        if self.store is not None:
-            stages.append(self.store.select(F.upper("Ticker").alias("Ticker"), F.lit("stored").alias("stage")))
-        tagged = stages[0]
-        for s in stages[1:]:
-            tagged = tagged.unionByName(s)
-        counts = tagged.rollup("Ticker").agg(
-            F.grouping("Ticker").alias("_g"),
-            *[F.count_if(F.col("stage") == s).alias(s) for s in ("retrieved", "stored", "new", "final")],
-        )
-        return counts.select(
-            F.lit(self.batch_id).cast("long").alias("batch_id"),
-            F.when(F.col("_g") == 1, "total").otherwise("ticker").alias("level"),
-            F.when(F.col("_g") == 0, F.col("Ticker")).alias("Ticker"),
-            "retrieved", "stored", "new", "final",
-        )
+        return merge_metrics(self.batch_id, self.deduped, self.store, self.new_rows, self.final)
 
     def audit(self) -> DataFrame:
         """For every batch and stored row, the step that dropped it, or 'kept'."""
@@ -248,6 +230,61 @@ class RunMerge:
         return batch_out.unionByName(stored_out)
 
 
+def merge_metrics(
+    batch_id: int, retrieved: DataFrame, stored: DataFrame | None, new: DataFrame, final: DataFrame
+) -> DataFrame:
+    """Per upper-cased ticker (null its own group) and in total: rows retrieved, stored before the
+    merge, new and in the final store. One stage-tagged union and one rollup."""
+    stages = [
+        retrieved.select(F.col("Ticker"), F.lit("retrieved").alias("stage")),
+        new.select(F.col("Ticker"), F.lit("new").alias("stage")),
+        final.select(F.upper("Ticker").alias("Ticker"), F.lit("final").alias("stage")),
+    ]
+    if stored is not None:
+        stages.append(stored.select(F.upper("Ticker").alias("Ticker"), F.lit("stored").alias("stage")))
+    tagged = stages[0]
+    for s in stages[1:]:
+        tagged = tagged.unionByName(s)
+    counts = tagged.rollup("Ticker").agg(
+        F.grouping("Ticker").alias("_g"),
+        *[F.count_if(F.col("stage") == s).alias(s) for s in ("retrieved", "stored", "new", "final")],
+    )
+    return counts.select(
+        F.lit(batch_id).cast("long").alias("batch_id"),
+        F.when(F.col("_g") == 1, "total").otherwise("ticker").alias("level"),
+        F.when(F.col("_g") == 0, F.col("Ticker")).alias("Ticker"),
+        "retrieved", "stored", "new", "final",
+    )
+
+
+# Largest set of batch keys broadcast to the store scan; beyond it the semi join shuffles.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def _stored_matches(store: DataFrame, keys: DataFrame, col: str) -> DataFrame:
+    """Stored values of `col` that some batch row also has: a pass over one store column with the
+    (size-checked) batch keys broadcast, so the store is neither shuffled nor fully read."""
+    return store.select(col).join(bounded_broadcast(keys.select(col).distinct(), MAX_BROADCAST_KEYS), col, "left_semi").distinct()
+
+
+def incremental_merge(numbered: DataFrame, store: DataFrame, max_seq: int | None) -> tuple[DataFrame, DataFrame]:
+    """(new store rows, new rows before article-key deduplication) for a clean store.
+
+    A clean store has unique, non-null NewsID and ArticleKey (every version this library writes
+    after a merge is clean). Then no stored row can lose either deduplication, so the merge only
+    decides which batch rows to add: those whose NewsID is not stored, first per NewsID, then
+    those whose ArticleKey is not stored, first per ArticleKey, in arrival order. This equals
+    the full merge's result and costs a scan of two store columns instead of two shuffles of the
+    whole store.
+    """
+    new = numbered.join(_stored_matches(store, numbered, "NewsID"), "NewsID", "left_anti")
+    first_ids = keep_first(new, ["NewsID"], [F.col("seq")])
+    fresh = first_ids.join(_stored_matches(store, first_ids, "ArticleKey"), "ArticleKey", "left_anti")
+    kept = keep_first(fresh, ["ArticleKey"], [F.col("seq")])
+    rows = _batch_side(kept, F.col("batch_id"), F.lit(max_seq or 0)).drop("origin", "_order")
+    return rows, new
+
+
 def verify_store_keys(store: DataFrame) -> DataFrame:
     """Stored rows whose NewsID or ArticleKey is missing or not what the key rules give."""
     rows = store.dropDuplicates(["arrival_seq"]).select(

@@ -12,7 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.operators.merge import STORE_COLUMNS, RunMerge, repair_store, store_ordered
+from tickerpulse.operators.merge import (
+    STORE_COLUMNS,
+    RunMerge,
+    incremental_merge,
+    merge_metrics,
+    repair_store,
+    store_ordered,
+)
 from tickerpulse.operators.pages import RATE_LIMITED, live_errors
 from tickerpulse.operators.report import news_listing, ticker_summary
 from tickerpulse.operators.sentiment import backfill_sentiment
@@ -65,17 +72,26 @@ def update_news_store(
 ) -> UpdateResult:
     """Merge run `batch_id` into the store at `root` and commit a new version.
 
-    A run already committed, or a void run, leaves the current version as it is.
+    A run already committed, or a void run, leaves the current version as it is. A clean current
+    version (one this job wrote) gets the new rows as one more delta folder; any other store is
+    merged in full once and rewritten, which makes it clean.
     """
     cur = versioned.current_version(spark, root)
-    store = spark.read.parquet(cur["path"]) if cur is not None else None
+    store = versioned.read_version(spark, cur) if cur is not None else None
     if batch_id in versioned.applied_batches(spark, root) or run_is_void(pages, batch_id):
         return UpdateResult(store, None, cur, False)
-    rows, merge = merged_store(pages, store, watchlist, lexicon, modifiers, batch_id)
-    record = versioned.write_store(rows, root, batch_id=batch_id)
-    metrics = merge.metrics()
+    merge = RunMerge(pages, store, watchlist, batch_id)
+    if cur is not None and cur["clean"] and len(cur["paths"]) < versioned.MAX_DELTAS:
+        delta, new = incremental_merge(merge.numbered, store, cur["max_seq"])
+        record = versioned.append_delta(store_ordered(backfill_sentiment(delta, lexicon, modifiers)), root, batch_id, cur["max_seq"])
+    else:
+        new = merge.new_rows
+        rows = store_ordered(backfill_sentiment(merge.result(), lexicon, modifiers))
+        record = versioned.write_store(rows, root, batch_id=batch_id, clean=True)
+    final = versioned.read_version(spark, record)
+    metrics = merge_metrics(batch_id, merge.deduped, store, new, final)
     metrics.write.mode("overwrite").parquet(f"{root.rstrip('/')}/_metrics/batch_id={batch_id}")
-    return UpdateResult(spark.read.parquet(record["path"]), metrics, record, True)
+    return UpdateResult(final, metrics, record, True)
 
 
 def repair_news_store(spark: SparkSession, root: str, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame | None:
@@ -86,12 +102,12 @@ def repair_news_store(spark: SparkSession, root: str, lexicon: DataFrame, modifi
     cur = versioned.current_version(spark, root)
     if cur is None:
         return None
-    store = spark.read.parquet(cur["path"])
+    store = versioned.read_version(spark, cur)
     if store.isEmpty():
         return store
     rows = store_ordered(backfill_sentiment(repair_store(store), lexicon, modifiers))
-    record = versioned.write_store(rows, root)
-    return spark.read.parquet(record["path"])
+    record = versioned.write_store(rows, root, clean=True)
+    return versioned.read_version(spark, record)
 
 
 def apply_landed_runs(

@@ -169,7 +169,7 @@ def replay_news_batch(spark: SparkSession, data_dir: str, root: str | None = Non
     root = _fresh_store(spark, data_dir, root)
     b = latest_landed_run(t)
     cur = versioned.current_version(spark, root)
-    rows, _ = jobs.merged_store(t.pages, spark.read.parquet(cur["path"]), t.watchlist, t.lexicon, t.modifiers, b)
+    rows, _ = jobs.merged_store(t.pages, versioned.read_version(spark, cur), t.watchlist, t.lexicon, t.modifiers, b)
     rows.write.parquet(f"{root}/data/stopped-{b}")  # written, never committed
     jobs.update_news_store(spark, root, t.pages, t.watchlist, t.lexicon, t.modifiers, b)
     again = jobs.update_news_store(spark, root, t.pages, t.watchlist, t.lexicon, t.modifiers, b)

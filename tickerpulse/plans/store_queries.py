@@ -114,7 +114,7 @@ def write_news_store(spark: SparkSession, data_dir: str, root: str | None = None
     """Save the folder's store as a new version of a fresh store root and read it back."""
     root = root or run_dir(spark, "store")
     record = versioned.write_store(_store(spark, data_dir), root)
-    return spark.read.parquet(record["path"])
+    return versioned.read_version(spark, record)
 
 
 def export_news_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
