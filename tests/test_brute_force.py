@@ -185,3 +185,18 @@ def test_approximate_queries_meet_their_bounds(spark, odd):
     for name, est in got.items():
         assert names[name] >= 0.005 * total
         assert names[name] - 0.005 * total <= est <= names[name]
+
+
+def test_lexicon_hit_counts_match_tokens(spark, odd):
+    t = Inputs(spark, odd)
+    lexicon = {r["token"]: r["valence"] for r in t.lexicon.collect()}
+    texts = {r["arrival_seq"]: r["text"] for r in sentiment.sentiment_text_rows(t.store).collect()}
+    rows, hits = Counter(), Counter()
+    for text in texts.values():
+        toks = [tok.lower() for tok in (EDGE.sub("", x) for x in WS.split(text)) if tok]
+        found = Counter(tok for tok in toks if tok in lexicon)
+        for tok, k in found.items():
+            rows[tok] += 1
+            hits[tok] += k
+    got = {r["token"]: (r["valence"], r["n_rows"], r["n_hits"]) for r in store_queries.lexicon_hit_counts(spark, odd).collect()}
+    assert got == {tok: (v, rows[tok], hits[tok]) for tok, v in lexicon.items()}

@@ -32,14 +32,20 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Add a 1-based position in `order` without funnelling the table through one task.
 
-    Rows are range-partitioned on the order keys, numbered inside each partition, and shifted by
-    the row count of all earlier partitions (a table with one row per partition).
+    Rows are range-partitioned on the order keys and sorted within each partition; a row's
+    position inside its partition comes from monotonically_increasing_id (partition index in the
+    upper bits, row index in the lower ones), and is shifted by the row count of all earlier
+    partitions, a table with one row per partition. The data is shuffled once.
     """
     spark = df.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id())
-    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = (
+        df.repartitionByRange(n_parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_rn", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33) + 1)
+    )
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",
         F.coalesce(
@@ -48,7 +54,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
         ).alias("_off"),
     )
     return (
-        numbered.join(F.broadcast(offsets), "_pid")
+        ranged.join(F.broadcast(offsets), "_pid")
         .withColumn(rank_col, (F.col("_off") + F.col("_rn")).cast("long"))
         .drop("_pid", "_rn", "_off")
     )
