@@ -25,6 +25,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "6g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
