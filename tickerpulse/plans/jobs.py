@@ -23,6 +23,7 @@ from tickerpulse.operators.merge import (
 from tickerpulse.operators.pages import RATE_LIMITED, live_errors
 from tickerpulse.operators.report import news_listing, ticker_summary
 from tickerpulse.operators.sentiment import backfill_sentiment
+from tickerpulse.session import cut_lineage
 from tickerpulse.sources import store as versioned
 
 
@@ -58,7 +59,9 @@ def merged_store(
 ) -> tuple[DataFrame, RunMerge]:
     """The new store rows for run `batch_id` (lazy): merged, deduplicated and backfilled."""
     merge = RunMerge(pages, store, watchlist, batch_id)
-    return store_ordered(backfill_sentiment(merge.result(), lexicon, modifiers)), merge
+    # Backfill reads its input twice (scored rows pass through, unscored ones are scored), so
+    # the merged rows are materialised once in the shared checkpoint folder first.
+    return store_ordered(backfill_sentiment(cut_lineage(merge.result()), lexicon, modifiers)), merge
 
 
 def update_news_store(
@@ -83,10 +86,11 @@ def update_news_store(
     merge = RunMerge(pages, store, watchlist, batch_id)
     if cur is not None and cur["clean"] and len(cur["paths"]) < versioned.MAX_DELTAS:
         delta, new = incremental_merge(merge.numbered, store, cur["max_seq"])
-        record = versioned.append_delta(store_ordered(backfill_sentiment(delta, lexicon, modifiers)), root, batch_id, cur["max_seq"])
+        scored = store_ordered(backfill_sentiment(cut_lineage(delta), lexicon, modifiers))
+        record = versioned.append_delta(scored, root, batch_id, cur["max_seq"])
     else:
         new = merge.new_rows
-        rows = store_ordered(backfill_sentiment(merge.result(), lexicon, modifiers))
+        rows, _ = merged_store(pages, store, watchlist, lexicon, modifiers, batch_id)
         record = versioned.write_store(rows, root, batch_id=batch_id, clean=True)
     final = versioned.read_version(spark, record)
     metrics = merge_metrics(batch_id, merge.deduped, store, new, final)
@@ -105,7 +109,7 @@ def repair_news_store(spark: SparkSession, root: str, lexicon: DataFrame, modifi
     store = versioned.read_version(spark, cur)
     if store.isEmpty():
         return store
-    rows = store_ordered(backfill_sentiment(repair_store(store), lexicon, modifiers))
+    rows = store_ordered(backfill_sentiment(cut_lineage(repair_store(store)), lexicon, modifiers))
     record = versioned.write_store(rows, root, clean=True)
     return versioned.read_version(spark, record)
 
