@@ -128,3 +128,13 @@ def test_keep_first_and_global_rank(spark):
     ranked = global_rank(df, [F.col("o"), F.col("v")]).orderBy("rank").collect()
     assert [r["rank"] for r in ranked] == [1, 2, 3, 4, 5]
     assert [r["v"] for r in ranked] == ["w", "y", "z", "x", "v"]
+
+
+def test_latest_per_window_caps_each_run(spark):
+    # Made-up windows: run 1 keeps 2 per window, run 2 keeps 3; ties fall to article_id.
+    runs = spark.createDataFrame([(1, 1, 2), (2, 1, 3)], "batch_id long, max_pages int, page_size int")
+    t0 = dt.datetime(2025, 10, 1)
+    rows = [(b, 0, 0, a, t0 + dt.timedelta(hours=h)) for b in (1, 2) for a, h in ((10, 1), (11, 5), (12, 5), (13, 3), (14, 0))]
+    in_windows = spark.createDataFrame(rows, "batch_id long, ticker_pos int, window_idx int, article_id long, published_ts timestamp_ntz")
+    got = sorted((r["batch_id"], r["rank"], r["article_id"]) for r in selection.latest_per_window(in_windows, runs).collect())
+    assert got == [(1, 1, 11), (1, 2, 12), (2, 1, 11), (2, 2, 12), (2, 3, 13)]
