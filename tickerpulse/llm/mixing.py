@@ -19,7 +19,7 @@ from tickerpulse.llm.texts import count_words
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_COPIES = 2
-BLOCK_WORDS = 256
+BLOCK_WORDS = 64
 SHARD_WORDS = 2_000_000
 SHARD_DOCS = 20_000
 
