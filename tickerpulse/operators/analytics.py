@@ -230,10 +230,11 @@ def extreme_articles(store: DataFrame, n: int = 5, days: int = 7) -> DataFrame:
 
 def approx_story_counts(store: DataFrame, lg_k: int = 14) -> DataFrame:
     """Distinct stories per ticker from an HLL sketch (about 0.8% error; exact for small sets)."""
+    stories = F.hll_sketch_estimate(F.hll_sketch_agg("ArticleKey", lg_k))
     return (
-        store.filter(F.col("Ticker").isNotNull() & F.col("ArticleKey").isNotNull())
+        store.filter(F.col("Ticker").isNotNull())
         .groupBy("Ticker")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("ArticleKey", lg_k)).cast("double").alias("est_stories"))
+        .agg(F.coalesce(stories, F.lit(0)).cast("double").alias("est_stories"))
     )
 
 

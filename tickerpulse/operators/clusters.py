@@ -1,11 +1,7 @@
 """Story clusters: connected components of stored rows linked by a shared NewsID or ArticleKey.
 
-Rows and keys form a bipartite graph. Each round sends every row's label (smallest arrival_seq
-seen so far) to its keys and back, as two grouped mins and a join, until no label changes. The
-number of rounds is bounded by the longest chain of links, not by the data size, and each
-round's result is checkpointed to the shared folder so a lost executor never replays earlier
-rounds. A key held by very many rows is one group in a partially aggregated min, so hot keys
-shrink on the map side.
+Every row is linked to the first row that holds one of its keys, so a key held by very many rows
+adds one link for each, never one for each pair.
 """
 
 from __future__ import annotations
@@ -13,9 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.session import cut_lineage
-
-MAX_ROUNDS = 100
+from tickerpulse.operators.components import connected_components
 
 
 def key_edges(store: DataFrame) -> DataFrame:
@@ -34,21 +28,11 @@ def key_edges(store: DataFrame) -> DataFrame:
 
 def story_clusters(store: DataFrame) -> DataFrame:
     nodes = store.select("arrival_seq").distinct()
-    edges = cut_lineage(key_edges(store))
-    labels = cut_lineage(nodes.withColumn("cluster_id", F.col("arrival_seq")))
-    for _ in range(MAX_ROUNDS):
-        key_min = edges.join(labels, "arrival_seq").groupBy("key").agg(F.min("cluster_id").alias("_k"))
-        via_keys = edges.join(key_min, "key").groupBy("arrival_seq").agg(F.min("_k").alias("_via"))
-        updated = cut_lineage(
-            labels.join(via_keys, "arrival_seq", "left").select(
-                "arrival_seq",
-                F.least("cluster_id", F.coalesce("_via", "cluster_id")).alias("cluster_id"),
-                (F.coalesce(F.col("_via"), F.col("cluster_id")) < F.col("cluster_id")).alias("_changed"),
-            )
-        )
-        changed = updated.filter("_changed").limit(1).count() > 0
-        labels = updated.drop("_changed")
-        if not changed:
-            break
+    edges = key_edges(store)
+    firsts = edges.groupBy("key").agg(F.min("arrival_seq").alias("first"), F.max("arrival_seq").alias("_last")).where("first < _last")
+    groups = connected_components(edges.join(firsts, "key").select("arrival_seq", "first"), "arrival_seq", "first")
+    labels = nodes.join(groups, F.col("arrival_seq") == F.col("node"), "left").select(
+        "arrival_seq", F.coalesce("component", "arrival_seq").alias("cluster_id")
+    )
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "cluster_id").select("arrival_seq", "cluster_id", "cluster_size")

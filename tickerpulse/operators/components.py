@@ -17,24 +17,12 @@ from tickerpulse.session import cut_lineage
 def _star(edges: DataFrame) -> DataFrame:
     """One large-star step, then one small-star step; edges point from a node to a smaller one."""
     both = edges.unionByName(edges.select(F.col("low").alias("node"), F.col("node").alias("low")))
-    centre = both.groupBy("node").agg(F.min("low").alias("_m")).select("node", F.least("_m", "node").alias("_m"))
-    large = (
-        both.join(centre, "node")
-        .where(F.col("low") > F.col("node"))
-        .select(F.col("low").alias("node"), F.col("_m").alias("low"))
-        .unionByName(edges.join(centre.withColumnRenamed("node", "_n"), F.col("node") == F.col("_n"))
-                     .select("node", F.col("_m").alias("low")))
-        .where("node > low")
-        .distinct()
-    )
+    centre = both.groupBy("node").agg(F.min("low").alias("_m"))
+    # Every larger neighbour of a node moves to the smallest one.
+    large = both.join(centre, "node").where("low > node").select(F.col("low").alias("node"), F.least("_m", "node").alias("low"))
     lowest = large.groupBy("node").agg(F.min("low").alias("_m"))
-    return (
-        large.join(lowest, "node")
-        .select(F.explode(F.array(F.struct("node", F.col("_m").alias("low")), F.struct(F.col("low").alias("node"), F.col("_m").alias("low")))).alias("e"))
-        .select("e.node", "e.low")
-        .where("node > low")
-        .distinct()
-    )
+    moved = F.array(F.struct("node", F.col("_m").alias("low")), F.struct(F.col("low").alias("node"), F.col("_m").alias("low")))
+    return large.join(lowest, "node").select(F.inline(moved)).where("node > low").distinct()
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:

@@ -18,8 +18,7 @@ from pyspark.sql import types as T
 
 from tickerpulse.functions.keys import article_key, news_id
 from tickerpulse.operators.ordering import global_rank, keep_first
-from tickerpulse.operators.pages import PAGE_KEY, article_rows, cut_pages, with_arrival_rank
-from tickerpulse.session import bounded_broadcast
+from tickerpulse.operators.pages import article_rows, cut_pages, with_arrival_rank
 
 POSITION = ["batch_id", "entry", "from_date", "to_date", "page", "pos"]
 BATCH_TEXT = ["source", "author", "title", "description", "url", "publishedAt", "content_snippet"]
@@ -257,14 +256,9 @@ def merge_metrics(
     )
 
 
-# Largest set of batch keys broadcast to the store scan; beyond it the semi join shuffles.
-MAX_BROADCAST_KEYS = 2_000_000
-
-
 def _stored_matches(store: DataFrame, keys: DataFrame, col: str) -> DataFrame:
-    """Stored values of `col` that some batch row also has: a pass over one store column with the
-    (size-checked) batch keys broadcast, so the store is neither shuffled nor fully read."""
-    return store.select(col).join(bounded_broadcast(keys.select(col).distinct(), MAX_BROADCAST_KEYS), col, "left_semi").distinct()
+    """Stored values of `col` that some batch row also has. Only that column of the store is read."""
+    return store.select(col).join(keys.select(col).distinct(), col, "left_semi").distinct()
 
 
 def incremental_merge(numbered: DataFrame, store: DataFrame, max_seq: int | None) -> tuple[DataFrame, DataFrame]:
@@ -320,7 +314,3 @@ def repair_store(store: DataFrame) -> DataFrame:
 def store_ordered(df: DataFrame) -> DataFrame:
     extra = [c for c in df.columns if c not in STORE_COLUMNS]
     return df.select(*STORE_COLUMNS, *extra)
-
-
-def page_positions() -> list[str]:
-    return list(PAGE_KEY)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerpulse.session import cut_lineage
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep, for each key, the row that is smallest in `order` (null keys compare equal).
@@ -35,24 +37,20 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     Rows are range-partitioned on the order keys and sorted within each partition; a row's
     position inside its partition comes from monotonically_increasing_id (partition index in the
     upper bits, row index in the lower ones), and is shifted by the row count of all earlier
-    partitions, a table with one row per partition. The data is shuffled once.
+    partitions, a table with one row per partition. The numbered partitions are saved before they
+    are counted: range bounds come from a sample, so planning them twice could split rows
+    differently.
     """
-    spark = df.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(
         df.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_rn", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33) + 1)
     )
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return (
         ranged.join(F.broadcast(offsets), "_pid")
         .withColumn(rank_col, (F.col("_off") + F.col("_rn")).cast("long"))

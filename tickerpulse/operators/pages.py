@@ -96,11 +96,12 @@ def cut_rate_limited_run(pages: DataFrame, watchlist: DataFrame) -> DataFrame:
     return cut_pages(pages, watchlist).select(*PAGE_KEY, n_articles(F.col("articles")).alias("n_articles"))
 
 
-def article_rows(pages: DataFrame) -> DataFrame:
-    """One row per non-null element of each page's articles, with its 0-based position."""
-    exploded = pages.select(*PAGE_KEY, F.posexplode("articles").alias("pos", "a")).filter(F.col("a").isNotNull())
+def article_rows(pages: DataFrame, *more: str) -> DataFrame:
+    """One row per non-null element of each page's articles, with its 0-based position and more columns of the page."""
+    exploded = pages.select(*PAGE_KEY, *more, F.posexplode("articles").alias("pos", "a")).filter(F.col("a").isNotNull())
     return exploded.select(
         *PAGE_KEY,
+        *more,
         F.col("pos").cast("int").alias("pos"),
         F.col("a.source.name").alias("source"),
         *[F.col(f"a.{c}").alias(c) for c in ARTICLE_COLUMNS[1:]],
@@ -112,11 +113,6 @@ def ingest_article_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return article_rows(good_pages(pages)), error_pages(pages)
 
 
-def arrival_order(prefix: str = "") -> list[Column]:
-    """Arrival order of landed rows: run, watchlist rank, window start, page, array position."""
-    return [F.col(f"{prefix}{c}") for c in ("batch_id", "wl_rank", "from_date", "page", "pos")]
-
-
 def late_articles(articles: DataFrame) -> DataFrame:
     """Landed articles dated outside their page's window, or with unusable times."""
     ts = parse_published_at("publishedAt")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.numeric import clean_score, exact_mean, is_scored, mean_rounded, round_even
+from tickerpulse.functions.numeric import clean_score, exact_mean, mean_rounded, round_even
 from tickerpulse.functions.times import days_before, parse_published_at
 from tickerpulse.operators.ordering import global_rank
 from tickerpulse.operators.sentiment_labels import highlight_for, label_for
@@ -80,9 +80,10 @@ def ticker_totals(store: DataFrame) -> DataFrame:
 
 
 def _with_window_flags(store: DataFrame) -> DataFrame:
+    """Rows with a Ticker, flagged by trailing window; the windows end at the latest time of any row."""
     ref = reference_date(store)
-    ts = parse_published_at("publishedAt")
-    flagged = store.crossJoin(F.broadcast(ref)).withColumn("_ts", ts)
+    rows = store.filter(F.col("Ticker").isNotNull())
+    flagged = rows.crossJoin(F.broadcast(ref)).withColumn("_ts", parse_published_at("publishedAt"))
     for d in WINDOW_DAYS:
         flagged = flagged.withColumn(f"_in_{d}", F.col("_ts") >= days_before(F.col("ref_ts"), d))
     return flagged
@@ -98,7 +99,7 @@ def _window_aggs(d: int) -> list[Column]:
 
 def trailing_window_stats(store: DataFrame) -> DataFrame:
     """Long form: one row per (Ticker, days) with at least one row in the window."""
-    flagged = _with_window_flags(store.filter(F.col("Ticker").isNotNull()))
+    flagged = _with_window_flags(store)
     wide = flagged.groupBy("Ticker").agg(*[a for d in WINDOW_DAYS for a in _window_aggs(d)])
     stacked = wide.select(
         "Ticker",
@@ -122,14 +123,7 @@ def trailing_window_stats(store: DataFrame) -> DataFrame:
 
 def ticker_summary(store: DataFrame) -> DataFrame:
     """The 12-column per-ticker summary: 1/7/30-day and total counts and means, label counts."""
-    store = with_label_column(store)
-    # The reference time is taken over all rows, so it is computed before dropping null Tickers.
-    ref = reference_date(store)
-    ts = parse_published_at("publishedAt")
-    rows = store.filter(F.col("Ticker").isNotNull()).crossJoin(F.broadcast(ref)).withColumn("_ts", ts)
-    for d in WINDOW_DAYS:
-        rows = rows.withColumn(f"_in_{d}", F.col("_ts") >= days_before(F.col("ref_ts"), d))
-    agg = rows.groupBy("Ticker").agg(
+    agg = _with_window_flags(with_label_column(store)).groupBy("Ticker").agg(
         *[a for d in WINDOW_DAYS for a in _window_aggs(d)],
         F.count(F.lit(1)).alias("article_count_total"),
         mean_rounded(clean_score("sentiment_score")).alias("avg_sentiment_total"),
@@ -175,10 +169,6 @@ def news_listing(store: DataFrame) -> DataFrame:
     return shown.select("rank", *ordered, "highlight")
 
 
-def with_window_means(summary: DataFrame) -> DataFrame:
-    return summary
-
-
 def sentiment_momentum(summary: DataFrame) -> DataFrame:
     """7-day versus 30-day mean sentiment per ticker, from the summary."""
     return summary.select(
@@ -209,7 +199,3 @@ def ticker_sentiment_rank(summary: DataFrame, min_count: int = 5) -> DataFrame:
         "avg_sentiment_7d",
         "article_count_7d",
     )
-
-
-def scored_flag() -> Column:
-    return is_scored("sentiment_score")

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.operators.merge import (
-    STORE_COLUMNS,
     RunMerge,
     incremental_merge,
     merge_metrics,
@@ -84,7 +83,7 @@ def update_news_store(
     if batch_id in versioned.applied_batches(spark, root) or run_is_void(pages, batch_id):
         return UpdateResult(store, None, cur, False)
     merge = RunMerge(pages, store, watchlist, batch_id)
-    if cur is not None and cur["clean"] and len(cur["paths"]) < versioned.MAX_DELTAS:
+    if cur is not None and cur["clean"]:
         delta, new = incremental_merge(merge.numbered, store, cur["max_seq"])
         scored = store_ordered(backfill_sentiment(cut_lineage(delta), lexicon, modifiers))
         record = versioned.append_delta(scored, root, batch_id, cur["max_seq"])
@@ -114,6 +113,19 @@ def repair_news_store(spark: SparkSession, root: str, lexicon: DataFrame, modifi
     return versioned.read_version(spark, record)
 
 
+def compact_store(spark: SparkSession, root: str) -> DataFrame | None:
+    """Rewrite the current version's folders as one, with the same rows, and make it current.
+
+    The old version stays current until the new folder is written. An unwritten store has none.
+    """
+    cur = versioned.current_version(spark, root)
+    if cur is None:
+        return None
+    rows = versioned.read_version(spark, cur)
+    record = versioned.write_store(rows, root, clean=cur["clean"], max_seq=cur["max_seq"])
+    return versioned.read_version(spark, record)
+
+
 def apply_landed_runs(
     spark: SparkSession,
     root: str,
@@ -133,6 +145,26 @@ def apply_landed_runs(
     return versioned.read_store(spark, root)
 
 
+def apply_runs_to_csv_store(
+    spark: SparkSession, root: str, pages: DataFrame, watchlist: DataFrame, lexicon: DataFrame, modifiers: DataFrame
+) -> DataFrame | None:
+    """Merge every landed run, oldest first, into a store kept as CSV, saved after each run.
+
+    A store that doesn't exist counts as empty, and void runs don't make one.
+    """
+    for row in pages.select("batch_id").distinct().orderBy("batch_id").collect():
+        if not run_is_void(pages, row["batch_id"]):
+            store = versioned.read_csv_store(spark, root)
+            rows, _ = merged_store(pages, store, watchlist, lexicon, modifiers, row["batch_id"])
+            versioned.save_csv_store(rows, root)
+    return versioned.read_csv_store(spark, root)
+
+
+def write_csv_store_report(spark: SparkSession, root: str, out_dir: str) -> None:
+    """Write the ticker summary of a store kept as CSV; fails if there is none."""
+    ticker_summary(versioned.read_csv_store(spark, root, required=True)).write.mode("errorifexists").parquet(out_dir)
+
+
 def write_report_tables(store: DataFrame, out_dir: str, include_all: bool = True) -> bool:
     """Write `summary` and, if include_all, `listing`; an empty store writes neither."""
     if store.isEmpty():
@@ -172,7 +204,3 @@ def build_report(store: DataFrame, out_dir: str, include_all: bool = True) -> bo
         return False
     write_ticker_partitions(store, f"{out_dir}/tickers")
     return True
-
-
-def store_columns() -> list[str]:
-    return list(STORE_COLUMNS)

@@ -182,6 +182,16 @@ def apply_landed_runs(spark: SparkSession, data_dir: str, root: str | None = Non
     return jobs.apply_landed_runs(spark, root, t.pages, t.watchlist, t.lexicon, t.modifiers)
 
 
+def bootstrap_csv_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build a store kept as CSV from nothing out of consecutive runs, and report on it."""
+    t = Inputs(spark, data_dir)
+    root = root or run_dir(spark, "csv-store")
+    runs = spark.read.schema(t.pages.schema).parquet(table_path(data_dir, "run_pages"))
+    store = jobs.apply_runs_to_csv_store(spark, root, runs, t.watchlist, t.lexicon, t.modifiers)
+    jobs.write_csv_store_report(spark, root, f"{root}/summary")
+    return store
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) -----------------------
 
 _PAGE_KEY = "batch_id, Ticker, from_date, to_date, page"

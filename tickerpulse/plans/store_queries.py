@@ -27,12 +27,6 @@ def parse_published_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.parsed_times(_store(spark, data_dir))
 
 
-def order_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store's columns in report order, one row per column (a tiny local table)."""
-    names = report.order_report_columns(_store(spark, data_dir).columns)
-    return spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "position int, name string")
-
-
 def ticker_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.ticker_totals(_store(spark, data_dir))
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC wall times, adaptive execution (runtime broadcast of small
 # sides, partition coalescing and skew-join splitting), no web UI, and a short history of
@@ -71,17 +69,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise df in the shared checkpoint folder so retries never replay a long lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast df only after checking that it has at most max_rows rows.
-
-    Beyond the bound the frame is returned as is and the planner shuffles it instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme, for the few helpers that use the local file system in tests."""
-    return path[len("file:"):] if path.startswith("file:") else os.path.abspath(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -57,6 +58,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType | str, source: str = "parquet") -> DataFrame:
+    """The files under a path, or no rows if it doesn't exist yet."""
+    try:
+        return spark.read.schema(schema).format(source).load(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed pages, bound to the declared nested schema."""
     return spark.read.schema(PAGE_SCHEMA).parquet(table_path(base_dir, "news_pages"))

@@ -16,11 +16,25 @@ from tickerpulse.operators import pages as page_ops
 from tickerpulse.operators.report import ticker_summary
 from tickerpulse.plans import jobs
 from tickerpulse.sources import store as versioned
-from tickerpulse.sources.tables import PAGE_SCHEMA
+from tickerpulse.sources.tables import PAGE_SCHEMA, read_if_there
+
+
+ENDED_SCHEMA = "batch_id long, n_pages long"
+
+
+def land_run(pages: DataFrame, landing_dir: str) -> None:
+    """Land pages of a run, then the record that ends it: how many pages it has in all."""
+    pages.write.mode("append").parquet(f"{landing_dir}/pages")
+    end_run(pages, landing_dir)
+
+
+def end_run(pages: DataFrame, landing_dir: str) -> None:
+    counts = pages.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_pages"))
+    counts.write.mode("append").parquet(f"{landing_dir}/ended")
 
 
 def page_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
+    return spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(f"{landing_dir}/pages")
 
 
 def _persist_pages(out_dir: str):
@@ -51,12 +65,24 @@ def ingest_pages_stream(spark: SparkSession, landing_dir: str, out_dir: str) ->
     return rows, rejects
 
 
-def _apply_complete_runs(spark, out_dir, store_root, watchlist, lexicon, modifiers, summary_dir, final: bool):
+def complete_runs(spark: SparkSession, landing_dir: str, out_dir: str) -> list[int]:
+    """Runs of which every page has been read, in order, up to the first that still lacks some.
+
+    A run is complete when the record that ends it has landed and so many of its pages were read.
+    """
+    read = _landed(spark, out_dir).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
+    ended = {r["batch_id"]: r["n_pages"] for r in read_if_there(spark, f"{landing_dir}/ended", ENDED_SCHEMA).collect()}
+    runs = []
+    for row in read.orderBy("batch_id").collect():
+        if row["n"] < ended.get(row["batch_id"], float("inf")):
+            break
+        runs.append(row["batch_id"])
+    return runs
+
+
+def _apply_complete_runs(spark, landing_dir, out_dir, store_root, watchlist, lexicon, modifiers, summary_dir):
     landed = _landed(spark, out_dir)
-    runs = sorted(r["batch_id"] for r in landed.select("batch_id").distinct().collect())
-    # Runs land one after another, so a run is complete once a later run has started landing.
-    ready = runs if final else runs[:-1]
-    for b in ready:
+    for b in complete_runs(spark, landing_dir, out_dir):
         res = jobs.update_news_store(spark, store_root, landed, watchlist, lexicon, modifiers, b)
         if res.applied and summary_dir is not None:
             ticker_summary(res.store).write.mode("overwrite").parquet(f"{summary_dir}/version={res.version['version']}")
@@ -74,13 +100,13 @@ def news_updates_stream(
 ) -> DataFrame | None:
     """Apply each run to the store once all its pages have landed, in batch_id order.
 
-    After the stream has consumed everything that landed, the last run is applied too.
+    A run whose pages or end have not landed yet waits for a later start of the stream.
     With summary_dir, the per-ticker summary of every new store version is published there.
     """
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         _persist_pages(out_dir)(batch, epoch_id)
-        _apply_complete_runs(spark, out_dir, store_root, watchlist, lexicon, modifiers, summary_dir, final=False)
+        _apply_complete_runs(spark, landing_dir, out_dir, store_root, watchlist, lexicon, modifiers, summary_dir)
 
     query = (
         page_stream(spark, landing_dir)
@@ -90,7 +116,7 @@ def news_updates_stream(
         .start()
     )
     query.awaitTermination()
-    _apply_complete_runs(spark, out_dir, store_root, watchlist, lexicon, modifiers, summary_dir, final=True)
+    _apply_complete_runs(spark, landing_dir, out_dir, store_root, watchlist, lexicon, modifiers, summary_dir)
     return versioned.read_store(spark, store_root)
 
 
@@ -98,26 +124,29 @@ def hourly_mentions_stream(spark: SparkSession, landing_dir: str, out_dir: str,
     """Articles per upper-cased ticker and publication hour, from good landed pages.
 
     The watermark trails the newest publication time seen by `lateness`; an article published
-    before it arrives too late and is dropped, and an hour's count is final once the watermark
-    passes the hour's end. Repeated copies of an article within the watermark count once.
+    before it arrives too late and is dropped. Times after the page's fetch are wrong, and left out,
+    so that one of them can't move the watermark past later articles. Repeated copies of an article
+    within the watermark count once. Each micro-batch saves the hours that it changed, so the
+    newest hours are there too.
     """
     stream = page_stream(spark, landing_dir).filter(F.col("code").isNull())
-    articles = page_ops.article_rows(stream).withColumn("published_ts", parse_published_at("publishedAt").cast("timestamp"))
+    articles = page_ops.article_rows(stream, "fetched_at").withColumn("published_ts", parse_published_at("publishedAt").cast("timestamp"))
     counted = (
-        articles.filter(F.col("published_ts").isNotNull())
+        articles.filter(F.col("published_ts") <= F.col("fetched_at").cast("timestamp"))
         .withWatermark("published_ts", lateness)
         .dropDuplicatesWithinWatermark(["batch_id", "Ticker", "from_date", "to_date", "page", "pos"])
         .groupBy(F.upper("Ticker").alias("Ticker"), F.window("published_ts", "1 hour").alias("hour"))
         .agg(F.count(F.lit(1)).alias("n_articles"))
         .select("Ticker", F.col("hour.start").alias("hour_start"), "n_articles")
     )
+
+    def save(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/mentions/epoch={epoch_id}")
+
     query = (
-        counted.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{out_dir}/mentions")
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
+        counted.writeStream.outputMode("update").foreachBatch(save)
+        .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/mentions")
+    # An hour's count only grows, so its largest is its latest.
+    return spark.read.parquet(f"{out_dir}/mentions").groupBy("Ticker", "hour_start").agg(F.max("n_articles").alias("n_articles"))
