@@ -2,16 +2,17 @@
 
 Data files hold one record per document: the payload's length (8 bytes), the length's masked
 checksum, the payload, and its masked checksum (4 bytes each, all little-endian). The payload is
-the doc_id (8 bytes) and the ids (4 bytes each). Checksums are CRC-32, rotated right by 15 bits
-plus a constant, so that data that itself holds checksums can't pass for a record. An index file
-beside each data file lists every record's byte offset, so that readers can fetch records in any
-order. A manifest names the files that make up the data.
+the doc_id (8 bytes), the width of an id (1 byte: 2 or 4, by the vocabulary's size) and the ids.
+Checksums are CRC-32, rotated right by 15 bits plus a constant, so that data that itself holds
+checksums can't pass for a record. An index file beside each data file lists every record's byte
+offset, so that readers can fetch records in any order. A manifest names the files of the data.
 
 Paths may be of any store that Arrow's file systems know: file, hdfs, s3 and others.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 import struct
 import uuid
@@ -32,6 +33,12 @@ CACHED_WORDS = 1_000_000
 # Bytes of records that a reader asks for at once.
 READ_BYTES = 8 << 20
 _HEAD, _FOOT = struct.Struct("<QI"), struct.Struct("<I")
+_TAIL = b".,;:!?#*$%&|"
+
+
+def id_type(ids: int) -> np.dtype:
+    """The smallest unsigned type of 2 or 4 bytes that holds so many ids."""
+    return np.dtype("<u2" if ids <= 1 << 16 else "<u4")
 
 
 def masked_crc(data: bytes) -> int:
@@ -55,10 +62,17 @@ def unframed(data: memoryview, at: int) -> bytes:
     return payload
 
 
+def parsed(payload: bytes) -> tuple[int, np.ndarray]:
+    """(doc_id, ids as unsigned 32-bit integers) of a record's payload."""
+    doc_id, width = struct.unpack_from("<qB", payload)
+    return doc_id, np.frombuffer(payload, dtype=f"<u{width}", offset=9).astype("<u4")
+
+
 class WordEncoder:
     """Encodes texts word by word, each different word once.
 
-    Right for tokenizers that never join characters across white space, as word-level BPE.
+    Right for tokenizers that ignore the case of ASCII letters, never join characters across white
+    space, and part letters and digits from punctuation after them, as word-level BPE here.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -66,22 +80,46 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        cut = [(t or "").encode("utf-8").split() for t in texts]
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        new = list({w for ws in cut for w in ws} - self._known.keys())
+        self._special = tuple(t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values())
+        self.id_type = id_type(self._tokenizer.get_vocab_size())
+        self.width = self.id_type.itemsize
+        self._parts: dict[bytes, bytes] = {}
+        self._words: dict[bytes, bytes] = {}
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode words, or the two parts of those that end in punctuation after a letter or digit."""
+        cut = {}
+        for word in words:
+            core = word.rstrip(_TAIL)
+            parts = (core, word[len(core) :]) if core and len(core) < len(word) and core.decode("utf-8")[-1].isalnum() else (word,)
+            cut[word] = (word,) if any(s in word for s in self._special) else parts
+        new = list({p for parts in cut.values() for p in parts} - self._parts.keys())
         for start in range(0, len(new), 10_000):
             some = new[start : start + 10_000]
-            for word, got in zip(some, self._tokenizer.encode_batch_fast([w.decode("utf-8") for w in some], add_special_tokens=False), strict=True):
-                self._known[word] = np.array(got.ids, dtype="<u4").tobytes()
-        known = self._known
+            for part, got in zip(some, self._tokenizer.encode_batch_fast([p.decode("utf-8") for p in some], add_special_tokens=False), strict=True):
+                self._parts[part] = np.array(got.ids, dtype=self.id_type).tobytes()
+        for word, parts in cut.items():
+            self._words[word] = b"".join([self._parts[p] for p in parts])
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids as little-endian integers of the vocabulary's width."""
+        raw = [(t or "").encode("utf-8") for t in texts]
+        # Special tokens are matched before letters are made small.
+        cut = [(t if any(s in t.lower() for s in self._special) else t.lower()).split() for t in raw]
+        if len(self._words) > CACHED_WORDS:
+            self._words.clear()
+            self._parts.clear()
+        known = self._words
+        self._learn({w for ws in cut for w in ws} - known.keys())
         return [b"".join([known[w] for w in ws]) for ws in cut]
 
 
+@functools.lru_cache(maxsize=2)
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """Python workers are kept from task to task, and so are the words that they know."""
+    return WordEncoder(tokenizer_file)
+
+
 def write_token_records(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
     """Encode whole texts, end each with end_id, and write them in ascending doc_id order under path.
 
@@ -94,7 +132,8 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, end = WordEncoder(tokenizer_file), struct.pack("<I", end_id)
+        encoder = _encoder(tokenizer_file)
+        width, end = encoder.width, np.array([end_id], dtype=encoder.id_type).tobytes()
         part = TaskContext.get().partitionId()
         store, base = fs.FileSystem.from_uri(path)
         name = f"part-{part:05d}-{uuid.uuid4().hex}"
@@ -107,11 +146,11 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_file: str, end_id:
                     data, index = (store.open_output_stream(f"{base}/data/{name}.{x}") for x in ("records", "index"))
                 offsets = []
                 for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"].to_pylist()), strict=True):
-                    record = framed(struct.pack("<q", doc_id) + ids + end)
+                    record = framed(struct.pack("<qB", doc_id, width) + ids + end)
                     data.write(record)
                     offsets.append(at)
                     at += len(record)
-                    n_tokens += len(ids) // 4 + 1
+                    n_tokens += len(ids) // width + 1
                 index.write(np.array(offsets, dtype="<u8").tobytes())
                 n_docs += len(rows)
         if data is not None:
@@ -135,7 +174,7 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_file: str, end_id:
 def read_token_records(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of every record under path, read from its files and checked.
 
-    start counts the ids of all records before it; ids_crc32 is the CRC-32 of the ids' bytes.
+    start counts the ids of all records before it; ids_crc32 is the CRC-32 of the ids as unsigned 32-bit integers.
     """
     names = ["doc_id", "start", "n_tokens", "ids_crc32"]
 
@@ -147,9 +186,9 @@ def read_token_records(spark: SparkSession, path: str) -> DataFrame:
         for row in (r for batch in batches for r in batch.to_pylist()):
             start, rows = row["start"], []
             for payload in records(store, f"{base}/data/{row['file']}"):
-                n = len(payload) // 4 - 2
-                rows.append((struct.unpack_from("<q", payload)[0], start, n, zlib.crc32(memoryview(payload)[8:])))
-                start += n
+                doc_id, ids = parsed(payload)
+                rows.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
+                start += len(ids)
                 if len(rows) == 10_000:
                     yield table(rows)
                     rows = []
@@ -185,4 +224,4 @@ def read_record(path: str, file: str, n: int) -> tuple[int, np.ndarray]:
     with store.open_input_file(f"{base}/data/{file}.records") as f:
         head = f.read_at(12, at)
         payload = unframed(memoryview(head + f.read_at(_HEAD.unpack(head)[0] + 4, at + 12)), 0)
-    return struct.unpack("<q", payload[:8])[0], np.frombuffer(payload[8:], dtype="<u4")
+    return parsed(payload)
