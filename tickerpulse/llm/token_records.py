@@ -83,35 +83,38 @@ class WordEncoder:
         self._special = tuple(t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values())
         self.id_type = id_type(self._tokenizer.get_vocab_size())
         self.width = self.id_type.itemsize
-        self._parts: dict[bytes, bytes] = {}
-        self._words: dict[bytes, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         """Encode words, or the two parts of those that end in punctuation after a letter or digit."""
-        cut = {}
+        known, cut, parts = self._known, {}, set()
         for word in words:
             core = word.rstrip(_TAIL)
-            parts = (core, word[len(core) :]) if core and len(core) < len(word) and core.decode("utf-8")[-1].isalnum() else (word,)
-            cut[word] = (word,) if any(s in word for s in self._special) else parts
-        new = list({p for parts in cut.values() for p in parts} - self._parts.keys())
+            if core and len(core) < len(word) and core.decode("utf-8")[-1].isalnum() and not any(s in word for s in self._special):
+                cut[word] = core, word[len(core) :]
+                parts.update(cut[word])
+            else:
+                parts.add(word)
+        new = [p for p in parts if p not in known]
         for start in range(0, len(new), 10_000):
             some = new[start : start + 10_000]
             for part, got in zip(some, self._tokenizer.encode_batch_fast([p.decode("utf-8") for p in some], add_special_tokens=False), strict=True):
-                self._parts[part] = np.array(got.ids, dtype=self.id_type).tobytes()
-        for word, parts in cut.items():
-            self._words[word] = b"".join([self._parts[p] for p in parts])
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian integers of the vocabulary's width."""
-        raw = [(t or "").encode("utf-8") for t in texts]
-        # Special tokens are matched before letters are made small.
-        cut = [(t if any(s in t.lower() for s in self._special) else t.lower()).split() for t in raw]
-        if len(self._words) > CACHED_WORDS:
-            self._words.clear()
-            self._parts.clear()
-        known = self._words
-        self._learn({w for ws in cut for w in ws} - known.keys())
-        return [b"".join([known[w] for w in ws]) for ws in cut]
+                known[part] = np.array(got.ids, dtype=self.id_type).tobytes()
+        for word, (core, tail) in cut.items():
+            known[word] = known[core] + known[tail]
+
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """Each UTF-8 text's ids as little-endian integers of the vocabulary's width."""
+        cut = []
+        for text in texts:
+            small = (text or b"").lower()
+            # Special tokens are matched before letters are made small.
+            cut.append((text if any(s in small for s in self._special) else small).split())
+        if len(self._known) > CACHED_WORDS:
+            self._known.clear()
+        self._learn([w for w in set().union(*cut) if w not in self._known])
+        known = self._known.__getitem__
+        return [b"".join(map(known, words)) for words in cut]
 
 
 @functools.lru_cache(maxsize=2)
@@ -140,12 +143,12 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_file: str, end_id:
         n_docs = n_tokens = at = 0
         data = index = None
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", 1 << 20):
                 if data is None:
                     store.create_dir(f"{base}/data", recursive=True)
                     data, index = (store.open_output_stream(f"{base}/data/{name}.{x}") for x in ("records", "index"))
                 offsets = []
-                for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"].to_pylist()), strict=True):
+                for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"].cast(pa.binary()).to_pylist()), strict=True):
                     record = framed(struct.pack("<qB", doc_id, width) + ids + end)
                     data.write(record)
                     offsets.append(at)
