@@ -108,7 +108,7 @@ BASE_RULES = (
 )
 MORE_RULES = (
     Rule("symbols", ("n_words", "n_symbols"), lambda c: 10 * c["n_symbols"] > c["n_words"]),
-    Rule("repeated_lines", ("n_lines", "n_dup_lines"), lambda c: 10 * c["n_dup_lines"] > 3 * c["n_lines"]),
+    Rule("repeated_lines", ("n_lines", "n_dup_lines"), lambda c: (c["n_dup_lines"] >= 5) & (10 * c["n_dup_lines"] > 3 * c["n_lines"])),
     Rule("word_length", ("n_words", "word_chars"), lambda c: ~c["word_chars"].between(2 * c["n_words"], 12 * c["n_words"])),
 )
 RULES = BASE_RULES + MORE_RULES
