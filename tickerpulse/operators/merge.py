@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tickerpulse.functions.keys import article_key, news_id
 from tickerpulse.operators.ordering import global_rank, keep_first
 from tickerpulse.operators.pages import article_rows, cut_pages, with_arrival_rank
+from tickerpulse.session import cut_lineage
 
 POSITION = ["batch_id", "entry", "from_date", "to_date", "page", "pos"]
 BATCH_TEXT = ["source", "author", "title", "description", "url", "publishedAt", "content_snippet"]
@@ -177,48 +178,42 @@ class RunMerge:
         return merge_metrics(self.batch_id, self.deduped, self.store, self.new_rows, self.final)
 
     def audit(self) -> DataFrame:
-        """For every batch and stored row, the step that dropped it, or 'kept'."""
-        batch = with_batch_keys(self.flattened).select(*POSITION, "NewsID", "url")
-        survivors = self.deduped.select(*POSITION).withColumn("_url_ok", F.lit(True))
-        stored_ids = (
-            self.store_keyed.select("NewsID").distinct().withColumn("_stored", F.lit(True))
-            if self.store_keyed is not None
-            else None
-        )
-        kept1 = self.by_news_id.select("_order").withColumn("_k1", F.lit(True))
-        kept2 = self.final.select("_order").withColumn("_k2", F.lit(True))
-        b = batch.join(survivors, POSITION, "left")
-        if stored_ids is not None:
-            b = b.join(stored_ids, "NewsID", "left")
+        """For every batch and stored row, the step that dropped it, or 'kept'.
+
+        Works on the two keys and the merge order alone, saved once, so the store is read once
+        for them whatever the number of steps.
+        """
+        numbered = self.numbered.select(*POSITION, "seq", "NewsID", "ArticleKey")
+        if self.store_keyed is None:
+            stored = None
+            rows = numbered.select(F.lit(1).alias("side"), "seq", "NewsID", "ArticleKey")
         else:
-            b = b.withColumn("_stored", F.lit(None).cast("boolean"))
-        b = b.join(self.numbered.select(*POSITION, "seq"), POSITION, "left")
-        b = b.withColumn("_order", F.struct(F.lit(1).alias("side"), F.col("seq").alias("seq")))
-        b = b.join(kept1, "_order", "left").join(kept2, "_order", "left")
-        b_stage = (
-            F.when(F.col("_url_ok").isNull(), "url")
-            .when(F.col("_stored").isNotNull(), "stored")
-            .when(F.col("_k1").isNull(), "news_id")
-            .when(F.col("_k2").isNull(), "article_key")
-            .otherwise("kept")
-        )
-        batch_out = b.select(
+            stored = cut_lineage(self.store_keyed.select(F.lit(0).alias("side"), F.col("arrival_seq").alias("seq"), "NewsID", "ArticleKey"))
+            new = new_articles_only(numbered, stored).select(F.lit(1).alias("side"), "seq", "NewsID", "ArticleKey")
+            rows = stored.unionByName(new)
+        place = F.struct("side", "seq")
+        # Stored copies share arrival_seq; the first takes the merge's verdict and every further
+        # copy is dropped by the NewsID pass.
+        rows = rows.groupBy("side", "seq", "NewsID", "ArticleKey").agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+        by_id = rows.join(rows.groupBy("NewsID").agg(F.min(place).alias("_id")), "NewsID")
+        by_key = by_id.where(place == F.col("_id")).groupBy("ArticleKey").agg(F.min(place).alias("_key"))
+        stage = F.when(place != F.col("_id"), "news_id").when(place != F.col("_key"), "article_key").otherwise("kept")
+        staged = cut_lineage(by_id.join(by_key, "ArticleKey", "left").select("side", "seq", "NewsID", "_copies", stage.alias("stage")))
+
+        batch = with_batch_keys(self.flattened).select(*POSITION, "NewsID").join(numbered.select(*POSITION, "seq"), POSITION, "left")
+        verdicts = staged.where("side = 1").select("seq", "stage")
+        batch_out = batch.join(verdicts, "seq", "left").select(
             F.lit("batch").alias("origin"),
             F.lit(None).cast("long").alias("arrival_seq"),
-            "entry", "from_date", "page", "pos", "NewsID", b_stage.alias("stage"),
+            "entry", "from_date", "page", "pos", "NewsID",
+            F.when(F.col("seq").isNull(), "url").otherwise(F.coalesce("stage", F.lit("stored"))).alias("stage"),
         )
-        if self.store_keyed is None:
+        if stored is None:
             return batch_out
-        # Stored copies share arrival_seq; the first copy takes the merge's verdict and every
-        # further copy is dropped by the NewsID pass.
-        s = self.store_keyed.groupBy("arrival_seq", "NewsID").agg(F.count(F.lit(1)).alias("_copies"))
-        s = s.withColumn("_order", F.struct(F.lit(0).alias("side"), F.col("arrival_seq").alias("seq")))
-        s = s.join(kept1.dropDuplicates(["_order"]), "_order", "left").join(kept2.dropDuplicates(["_order"]), "_order", "left")
-        first_stage = F.when(F.col("_k1").isNull(), "news_id").when(F.col("_k2").isNull(), "article_key").otherwise("kept")
-        stages = F.concat(F.array(first_stage), F.array_repeat(F.lit("news_id"), (F.col("_copies") - 1).cast("int")))
-        stored_out = s.select(
+        stages = F.concat(F.array("stage"), F.array_repeat(F.lit("news_id"), F.col("_copies") - 1))
+        stored_out = staged.where("side = 0").select(
             F.lit("stored").alias("origin"),
-            "arrival_seq",
+            F.col("seq").alias("arrival_seq"),
             F.lit(None).cast("string").alias("entry"),
             F.lit(None).cast("date").alias("from_date"),
             F.lit(None).cast("int").alias("page"),
