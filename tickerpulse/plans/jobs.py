@@ -56,11 +56,15 @@ def merged_store(
     modifiers: DataFrame,
     batch_id: int,
 ) -> tuple[DataFrame, RunMerge]:
-    """The new store rows for run `batch_id` (lazy): merged, deduplicated and backfilled."""
+    """The new store rows for run `batch_id`: merged, deduplicated and backfilled."""
     merge = RunMerge(pages, store, watchlist, batch_id)
+    return backfilled(merge, lexicon, modifiers), merge
+
+
+def backfilled(merge: RunMerge, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     # Backfill reads its input twice (scored rows pass through, unscored ones are scored), so
     # the merged rows are materialised once in the shared checkpoint folder first.
-    return store_ordered(backfill_sentiment(cut_lineage(merge.result()), lexicon, modifiers)), merge
+    return store_ordered(backfill_sentiment(cut_lineage(merge.result()), lexicon, modifiers))
 
 
 def update_news_store(
@@ -89,8 +93,7 @@ def update_news_store(
         record = versioned.append_delta(scored, root, batch_id, cur["max_seq"])
     else:
         new = merge.new_rows
-        rows, _ = merged_store(pages, store, watchlist, lexicon, modifiers, batch_id)
-        record = versioned.write_store(rows, root, batch_id=batch_id, clean=True)
+        record = versioned.write_store(backfilled(merge, lexicon, modifiers), root, batch_id=batch_id, clean=True)
     final = versioned.read_version(spark, record)
     metrics = merge_metrics(batch_id, merge.deduped, store, new, final)
     metrics.write.mode("overwrite").parquet(f"{root.rstrip('/')}/_metrics/batch_id={batch_id}")
