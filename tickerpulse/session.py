@@ -69,3 +69,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise df in the shared checkpoint folder so retries never replay a long lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def save_and_read(df: DataFrame, job: str) -> DataFrame:
+    """Write df to a new folder under the shared one and read it back.
+
+    Like cut_lineage, but later plans know the table's true size and can broadcast a small one.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
