@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerpulse.session import save_and_read
+
 SHINGLE = 5
 CONTAINMENT = 0.8
 _APART = r"[^\p{L}\p{M}\p{N}]+"
@@ -56,9 +58,12 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle: int = SHINGLE, cont
     texts, and rows without an id, match nothing; rows that repeat an id count as one text.
     """
     items = items.where("item_id IS NOT NULL")
-    tokens = docs.where("doc_id IS NOT NULL").select("doc_id", plain_words(F.col("text")).alias("_w"))
-    probes = tokens.select("doc_id", F.explode(_hashes(shingle)).alias("hash"))
-    met = probes.join(item_sketches(items, shingle, containment), "hash").select("doc_id", "item_id").distinct()
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    words = plain_words(F.col("text")).alias("_w")
+    probes = texts.select("doc_id", words).select("doc_id", F.explode(_hashes(shingle)).alias("hash"))
+    sketches = item_sketches(items, shingle, containment)
+    # Saved, so that the few pairs that meet are found once and can be broadcast to the texts.
+    met = save_and_read(probes.join(sketches, "hash").select("doc_id", "item_id").distinct(), "items-met")
 
     wanted = (
         items.select("item_id", plain_words(F.col("text")).alias("_w"))
@@ -66,7 +71,7 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle: int = SHINGLE, cont
     )
     sizes = wanted.groupBy("item_id").agg(F.count(F.lit(1)).alias("size"))
     held = (
-        tokens.join(met.select("doc_id").distinct(), "doc_id", "left_semi")
+        texts.join(met.select("doc_id"), "doc_id", "left_semi").select("doc_id", words)
         .select("doc_id", F.explode(F.array_distinct(_shingles(shingle))).alias("shingle"))
     )
     shared = held.join(wanted, "shingle").join(met, ["doc_id", "item_id"], "left_semi").distinct()
@@ -79,5 +84,5 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle: int = SHINGLE, cont
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, shingle: int = SHINGLE, containment: float = CONTAINMENT) -> DataFrame:
     """The rows of docs in which no benchmark item is found, with all their columns."""
-    found = contaminated(docs, items, shingle, containment).select("doc_id").distinct()
+    found = save_and_read(contaminated(docs, items, shingle, containment).select("doc_id").distinct(), "contaminated")
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
