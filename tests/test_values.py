@@ -179,3 +179,12 @@ def test_hourly_mentions_hold_the_newest_hour(spark, scratch_dir):
     streaming.land_run(landed(spark, 1, [("nvda", DAY, [*NVDA[:3], wrong], None)]), f"{scratch_dir}/landing")
     got = streaming.hourly_mentions_stream(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out").collect()
     assert {(r["Ticker"], r["hour_start"].isoformat(), r["n_articles"]) for r in got} == {("NVDA", "2025-10-01T10:00:00", 2), ("NVDA", "2025-10-02T10:00:00", 1)}
+
+
+def test_hourly_mentions_do_not_depend_on_the_files_of_a_run(spark, scratch_dir):
+    days = [T3, T1, T2, T1]
+    pages = [landed(spark, 1, [("nvda", DAY + dt.timedelta(i), [(f"u{i}", "Chips", t)], None)]) for i, t in enumerate(days)]
+    for page in pages:
+        page.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing/pages")
+    got = streaming.hourly_mentions_stream(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out").collect()
+    assert {r["hour_start"].isoformat() + "Z": r["n_articles"] for r in got} == {T1: 2, T2: 1, T3: 1}

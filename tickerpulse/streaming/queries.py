@@ -123,17 +123,19 @@ def news_updates_stream(
 def hourly_mentions_stream(spark: SparkSession, landing_dir: str, out_dir: str, lateness: str = "6 hours") -> DataFrame:
     """Articles per upper-cased ticker and publication hour, from good landed pages.
 
-    The watermark trails the newest publication time seen by `lateness`; an article published
-    before it arrives too late and is dropped. Times after the page's fetch are wrong, and left out,
-    so that one of them can't move the watermark past later articles. Repeated copies of an article
-    within the watermark count once. Each micro-batch saves the hours that it changed, so the
-    newest hours are there too.
+    The watermark trails the newest fetch time seen by `lateness`; a page fetched before it arrives
+    too late and is dropped, however old or new its articles are. So `lateness` must be longer than
+    a run takes to fetch its pages, which may land as any number of files in any order. Times after
+    the page's fetch are wrong, and left out. Repeated copies of an article within the watermark
+    count once. Each micro-batch saves the hours that it changed, so the newest hours are there too.
     """
     stream = page_stream(spark, landing_dir).filter(F.col("code").isNull())
-    articles = page_ops.article_rows(stream, "fetched_at").withColumn("published_ts", parse_published_at("publishedAt").cast("timestamp"))
+    articles = page_ops.article_rows(stream, "fetched_at").withColumns(
+        {"published_ts": parse_published_at("publishedAt").cast("timestamp"), "fetched_ts": F.col("fetched_at").cast("timestamp")}
+    )
     counted = (
-        articles.filter(F.col("published_ts") <= F.col("fetched_at").cast("timestamp"))
-        .withWatermark("published_ts", lateness)
+        articles.filter(F.col("published_ts") <= F.col("fetched_ts"))
+        .withWatermark("fetched_ts", lateness)
         .dropDuplicatesWithinWatermark(["batch_id", "Ticker", "from_date", "to_date", "page", "pos"])
         .groupBy(F.upper("Ticker").alias("Ticker"), F.window("published_ts", "1 hour").alias("hour"))
         .agg(F.count(F.lit(1)).alias("n_articles"))
