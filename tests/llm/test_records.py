@@ -110,6 +110,13 @@ def test_damaged_records_are_noticed():
             token_records.unframed(memoryview(bad), 0)
 
 
+
+def test_documents_without_an_id_are_mixed(spark):
+    rows = [(None if i % 2 else i, f"w{i} " * (5 + i % 7), "a") for i in range(400)] + [(None, None, "a")]
+    words = {bool(r["none"]): r["n"] for r in mixing.mixed_documents(docs_of(spark, rows)).groupBy(F.isnull("doc_id").alias("none")).agg(F.sum(F.size(F.split(F.trim("text"), " "))).alias("n")).collect()}
+    assert 0.8 < words[True] / words[False] < 1.25
+
+
 PAGES = "page_id long, url string, html string"
 
 

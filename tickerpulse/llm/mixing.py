@@ -132,12 +132,14 @@ def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
     """The mix as whole documents: each row of docs 0, 1 or 2 times, with all its columns.
 
     A document of which the mix takes a part is rounded up or down at random by that part, so
-    that each source's words still come near its target. An empty document is taken once.
+    that each source's words still come near its target. An empty document is taken once. Documents
+    without a doc_id are told apart by their text and source.
     """
-    shares = mix(docs, seed).where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    own = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string"), F.col("source").cast("string")))
+    shares = mix(docs.select(own.alias("doc_id"), "source", "text"), seed).dropDuplicates(["doc_id"])
     chance = F.pmod(_random(seed + 3, "doc_id"), F.lit(1_000_000)) / 1_000_000
     copies = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + chance)).otherwise(1)
     times = shares.select(F.col("doc_id").alias("_id"), copies.cast("int").alias("_copies")).where("_copies > 0")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    joined = docs.select(row, F.col("doc_id").alias("_d")).join(times, F.col("_d") == F.col("_id"))
+    joined = docs.select(row, own.alias("_d")).join(times, F.col("_d") == F.col("_id"))
     return joined.select("_row", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).select("_row.*")
