@@ -134,6 +134,23 @@ def test_main_text_by_markup(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in got)
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<div class="has-sidebar"><div class="sidebar">Menu</div><article>{}</article></div>',
+        '<form id="page"><nav>Menu</nav><main>{}</main></form>',
+        '<form><div class="layout has-sidebar">{}</div></form><p>Top</p>',
+    ],
+)
+def test_wrappers_keep_the_article(html):
+    """Made-up pages that lie in one wrapper as a whole, with headings that sound like page parts."""
+    text = '<h2 id="related-work">Related work</h2><section id="social-impact"><p>It has some.</p></section><div class="share-buttons">Share</div>'
+    if "<div class=\"layout" in html:
+        assert main_text.page_blocks(html.format("<p>The whole page is in here.</p>"))[0][0] == "The whole page is in here."
+    else:
+        assert main_text.page_blocks(html.format(text)) == (["Related work", "It has some."], True)
+
+
 def test_text_repeated_on_a_host_is_boilerplate(spark):
     """Made-up pages without an article: every page of a host ends with the same long line."""
     common = "all rights reserved by the publisher of this fine site and its many friends"
