@@ -179,6 +179,17 @@ def test_conversations_from_quotes(spark):
     }
 
 
+@pytest.mark.parametrize("ranges", [1, 4])
+def test_replies_to_repeated_messages_go_to_the_nearest_writer(spark, monkeypatch, ranges):
+    """Made-up conversations of which one is a copy, and messages that hold only lines written before."""
+    monkeypatch.setattr(quotations, "ID_RANGES", ranges)
+    first = ["Lunch?\nAt noon.", "> Lunch?\n> At noon.\nThanks!", "> > Lunch?\n> > At noon.\n> Thanks!\nSee you."]
+    rows = [(10 * k + i, text) for k in range(1, 6) for i, text in enumerate(first)]
+    rows += [(100, "At noon."), (101, "Lunch?"), (102, "Lunch?\nAt noon."), (103, "At noon."), (104, "> Lunch?\n> At noon.\nNo.")]
+    got = {r["message_id"]: r["parent_id"] for r in quotations.answered_messages(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert got == {10 * k + i: 10 * k + i - 1 for k in range(1, 6) for i in (1, 2)} | {104: 102}
+
+
 def test_toxicity_on_held_out_rows(spark):
     """Made-up words: an insult is toxic only beside a group's name, which no sum of weights can tell."""
     rng = random.Random(4)
