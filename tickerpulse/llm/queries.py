@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm import decontaminate, line_chunks, main_text, mixing, passages, quality, simhash, token_records, toxicity
+from tickerpulse.llm import (
+    decontaminate, line_chunks, main_text, mixing, ngram_join, passages, phrases, quality, simhash, token_records, toxicity, whitening,
+)
 from tickerpulse.session import run_dir
 
 
@@ -69,3 +71,19 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest doc_id among its near-duplicates."""
     found = simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's place on the 32 strongest components, in standard deviations."""
+    found = whitening.whitened_components(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def shared_ngram_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of 5-word shingles and the smallest doc_id among those that share 80 % of them."""
+    return ngram_join.ngram_groups(_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))

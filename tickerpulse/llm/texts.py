@@ -69,9 +69,11 @@ def _power_at(table: np.ndarray, base: int, at: np.ndarray) -> np.ndarray:
     return table[at & 0xFFF] * high[at >> 12]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, is_space: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(row of each word, hash of each word, its first byte, its end byte) over a string array; offsets count from the row's start.
 
+    is_space tells for each byte value whether it parts words.
+
     Hashes come from a prefix sum of byte * base ** position, so the work is a few array
     operations over all bytes, whatever the number of words or rows.
     """
@@ -82,7 +84,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
         return none, none.astype(np.uint64), none, none
     data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]
     edges = offsets - offsets[0]
-    inside = ~_IS_SPACE[data]
+    inside = ~is_space[data]
     first = np.zeros(len(data), dtype=bool)
     first[edges[:-1][edges[:-1] < len(data)]] = True
     starts = np.flatnonzero(inside & (first | np.concatenate(([True], ~inside[:-1]))))
