@@ -10,9 +10,10 @@ with its transpose holds the number of n-grams that two documents share. It is n
 * A pair goes on only if its sizes and its overlap so far leave the required similarity possible.
   The product over all columns is then taken for those pairs alone.
 
-Rows that are already linked, directly or through others, need no product. So neighbours within a
-column are compared first, which links large groups of near copies without pairing them off, and
-every other pair that a column holds follows.
+Rows that are already linked, directly or through others, need no product. So each row first meets
+the one of its columns' rows that has the fewest columns of its own. That links large groups of
+near copies to their common original without pairing them off. Every other pair that a column holds
+follows.
 """
 
 from __future__ import annotations
@@ -133,37 +134,42 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     copies = rows.where("n > 0").select("row", "high", "low", "n").join(sets, ["high", "low", "n"]).select("row", "id")
     copies = save_and_read(copies, "ngram-copies")
 
-    column = Window.partitionBy("column").orderBy("n", "id")
+    column = Window.partitionBy("column").orderBy("id")
     entries = (
         rows.where("n > 0").join(copies.where("row != id").select("row"), "row", "left_anti")
-        .select(F.explode("columns").alias("column"), F.col("row").alias("id"), "n")
+        .select(F.explode("columns").alias("column"), F.col("row").alias("id"), "n", F.size("columns").alias("_own"))
     )
-    near = entries.select("*", F.lag(F.struct("id", "n")).over(column).alias("_before"), F.lead("id").over(column).alias("_after"))
-    shared = save_and_read(near.where("_before IS NOT NULL OR _after IS NOT NULL").drop("_after"), "ngram-columns")
+    near = entries.select("*", F.lag("id").over(column).alias("_before"), F.lead("id").over(column).alias("_after"))
+    shared = save_and_read(near.where("_before IS NOT NULL OR _after IS NOT NULL").drop("_before", "_after"), "ngram-columns")
+    # Of the columns after the first ones, at most ceil(percent * n / 100) - 1 of the larger row can still be shared.
+    rest = F.expr(f"({percent} * greatest(na, nb) + 99) DIV 100 - 1")
+    possible = (100 + percent) * (F.col("_n") + rest) >= percent * (F.col("na") + F.col("nb"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, na, b, nb) that are similar enough over all columns."""
         either = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-        wanted = rows.join(either, "row").select("row", "doc_id", "high", "low")
+        wanted = save_and_read(rows.join(either, "row").select("row", "doc_id", "high", "low"), "ngram-wanted")
         texts = docs.join(wanted.select("doc_id").distinct().withColumnRenamed("doc_id", "_d"), F.col("doc_id").eqNullSafe(F.col("_d")), "left_semi")
-        full = (
-            _sets(texts, size, levels).select("high", "low", "columns").join(wanted.drop("doc_id"), ["high", "low"])
-            .dropDuplicates(["row"]).select("row", "columns")
-        )
+        full = _sets(texts, size, levels).join(wanted.drop("doc_id"), ["high", "low"]).select("row", "columns")
         full = save_and_read(full, "ngram-rows")
         both = (
-            pairs.join(full.select(F.col("row").alias("a"), F.col("columns").alias("_a")), "a")
-            .join(full.select(F.col("row").alias("b"), F.col("columns").alias("_b")), "b")
+            pairs.join(full.select(F.col("row").alias("b"), F.col("columns").alias("_b")), "b")
+            .join(full.select(F.col("row").alias("a"), F.col("columns").alias("_a")), "a")
             .withColumn("_n", F.size(F.array_intersect("_a", "_b")))
         )
         return save_and_read(both.where(100 * F.col("_n") >= percent * (F.col("na") + F.col("nb") - F.col("_n"))).select("a", "b"), "ngram-links")
 
-    neighbours = (
-        shared.where("_before IS NOT NULL")
-        .select(F.col("_before.id").alias("a"), F.col("_before.n").alias("na"), F.col("id").alias("b"), F.col("n").alias("nb"))
-        .where(_may_reach(F.col("na"), F.col("nb"), percent)).distinct()
+    own = shared.groupBy("id").agg((F.first("_own") - F.count(F.lit(1))).alias("_own"))
+    plainest = F.first(F.struct("id", "n")).over(Window.partitionBy("column").orderBy("_own", "n", "id"))
+    firsts = (
+        shared.drop("_own").join(own, "id").withColumn("_first", plainest)
+        .where("_first.id != id").where(_may_reach(F.col("_first.n"), F.col("n"), percent))
+        .groupBy(F.col("id").alias("b"), F.col("n").alias("nb"), "_first").agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("b", "nb").agg(F.max(F.struct("_n", "_first")).alias("_m"))
+        .select(F.col("_m._first.id").alias("a"), F.col("_m._first.n").alias("na"), "b", "nb", "_m._n")
+        .where(possible).drop("_n")
     )
-    links = linked(save_and_read(neighbours, "ngram-pairs"))
+    links = linked(save_and_read(firsts, "ngram-pairs"))
     groups = save_and_read(connected_components(links, "a", "b"), "ngram-groups")
 
     # Columns whose rows are all one group are done. Elsewhere, the rows outside the column's largest group meet all others.
@@ -181,10 +187,7 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
                 F.greatest("a", "b").alias("b"), F.when(F.col("a") < F.col("b"), F.col("nb")).otherwise(F.col("na")).alias("nb"))
         .groupBy("a", "na", "b", "nb").agg(F.count(F.lit(1)).alias("_n"))
     )
-    # Of the columns after the first ones, at most ceil(percent * n / 100) - 1 of the larger row can still be shared.
-    rest = F.expr(f"({percent} * greatest(na, nb) + 99) DIV 100 - 1")
-    possible = overlap.where((100 + percent) * (F.col("_n") + rest) >= percent * (F.col("na") + F.col("nb"))).drop("_n")
-    links = links.unionByName(linked(save_and_read(possible, "ngram-pairs")))
+    links = links.unionByName(linked(save_and_read(overlap.where(possible).drop("_n"), "ngram-pairs")))
 
     groups = connected_components(links, "a", "b")
     found = rows.join(copies, "row", "left").join(groups, F.col("id") == F.col("node"), "left")
