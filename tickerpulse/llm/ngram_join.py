@@ -30,8 +30,8 @@ from tickerpulse.llm.texts import mixed, slices, word_hashes
 from tickerpulse.operators.components import connected_components
 from tickerpulse.session import save_and_read
 
-_BUCKETS = 1 << 16  # columns are counted in so many buckets, enough to tell very common ones
-_MERGERS = 32
+_BUCKETS = 1 << 20  # columns are counted in so many buckets, enough to tell common ones
+_MERGERS = 16
 _LEVEL_BITS = 6
 _MULTIPLIER = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -68,7 +68,7 @@ def _rarity(docs: DataFrame, size: int) -> np.ndarray:
             for part in slices(batch, "text"):
                 total += np.bincount((_ngrams(part, size)[1] & np.uint64(_BUCKETS - 1)).astype(np.int64), minlength=_BUCKETS)
         if total.any():
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["counts"])
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["counts"])  # mostly zeros, which compress
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_BUCKETS, dtype=np.int64)
@@ -77,11 +77,13 @@ def _rarity(docs: DataFrame, size: int) -> np.ndarray:
                 total += np.frombuffer(counts.as_buffer(), dtype=np.int64)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["counts"])
 
-    merged = docs.select("text").mapInArrow(count, "counts binary").repartition(_MERGERS).mapInArrow(add, "counts binary")
-    total = sum((np.frombuffer(r[0], dtype=np.int64) for r in merged.collect()), np.zeros(_BUCKETS, dtype=np.int64))
+    merged = docs.select("text").mapInArrow(count, "counts binary")
+    for tasks in (_MERGERS, 1):
+        merged = merged.repartition(tasks).mapInArrow(add, "counts binary")
+    total = np.frombuffer(merged.collect()[0][0], dtype=np.int64)
     usual = np.median(total)
     above = np.maximum(1.0, (total - usual) / np.sqrt(usual + 1))
-    return np.minimum((1 << _LEVEL_BITS) - 1, 3 * np.log2(above)).astype(np.uint64)
+    return np.minimum((1 << _LEVEL_BITS) - 1, 3 * np.log2(above)).astype(np.uint8)
 
 
 def _sets(docs: DataFrame, size: int, levels: np.ndarray) -> DataFrame:
@@ -91,7 +93,7 @@ def _sets(docs: DataFrame, size: int, levels: np.ndarray) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 row, grams = _ngrams(part, size)
-                level = levels[(grams & np.uint64(_BUCKETS - 1)).astype(np.int64)]
+                level = levels[(grams & np.uint64(_BUCKETS - 1)).astype(np.int64)].astype(np.uint64)
                 columns = (level << np.uint64(63 - _LEVEL_BITS)) | (grams >> np.uint64(1 + _LEVEL_BITS))
                 edges = np.searchsorted(row, np.arange(len(part) + 1))
                 found = [np.unique(columns[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
@@ -141,9 +143,11 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     )
     near = entries.select("*", F.lag("id").over(column).alias("_before"), F.lead("id").over(column).alias("_after"))
     shared = save_and_read(near.where("_before IS NOT NULL OR _after IS NOT NULL").drop("_before", "_after"), "ngram-columns")
-    # Of the columns after the first ones, at most ceil(percent * n / 100) - 1 of the larger row can still be shared.
+    # _n of the first columns are shared. Of the others, at most ceil(percent * n / 100) - 1 of the larger row can be.
     rest = F.expr(f"({percent} * greatest(na, nb) + 99) DIV 100 - 1")
-    possible = (100 + percent) * (F.col("_n") + rest) >= percent * (F.col("na") + F.col("nb"))
+
+    def possible(n: Column) -> Column:
+        return (100 + percent) * (n + rest) >= percent * (F.col("na") + F.col("nb"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, na, b, nb) that are similar enough over all columns."""
@@ -159,35 +163,36 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
         )
         return save_and_read(both.where(100 * F.col("_n") >= percent * (F.col("na") + F.col("nb") - F.col("_n"))).select("a", "b"), "ngram-links")
 
-    own = shared.groupBy("id").agg((F.first("_own") - F.count(F.lit(1))).alias("_own"))
+    held = shared.groupBy("id").agg(F.count(F.lit(1)).alias("held"), (F.first("_own") - F.count(F.lit(1))).alias("_own"))
+    shared = shared.drop("_own").join(held, "id")
     plainest = F.first(F.struct("id", "n")).over(Window.partitionBy("column").orderBy("_own", "n", "id"))
     firsts = (
-        shared.drop("_own").join(own, "id").withColumn("_first", plainest)
+        shared.withColumn("_first", plainest)
         .where("_first.id != id").where(_may_reach(F.col("_first.n"), F.col("n"), percent))
         .groupBy(F.col("id").alias("b"), F.col("n").alias("nb"), "_first").agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("b", "nb").agg(F.max(F.struct("_n", "_first")).alias("_m"))
         .select(F.col("_m._first.id").alias("a"), F.col("_m._first.n").alias("na"), "b", "nb", "_m._n")
-        .where(possible).drop("_n")
+        .where(possible(F.col("_n"))).drop("_n")
     )
     links = linked(save_and_read(firsts, "ngram-pairs"))
     groups = save_and_read(connected_components(links, "a", "b"), "ngram-groups")
 
     # Columns whose rows are all one group are done. Elsewhere, the rows outside the column's largest group meet all others.
-    member = shared.join(groups, F.col("id") == F.col("node"), "left").select("column", "id", "n", F.coalesce("component", "id").alias("group"))
+    member = shared.join(groups, F.col("id") == F.col("node"), "left").select("column", "id", "n", "held", F.coalesce("component", "id").alias("group"))
     sizes = member.groupBy("column", "group").agg(F.count(F.lit(1)).alias("_n"))
     main = sizes.groupBy("column").agg(F.max(F.struct("_n", "group")).alias("_m"), F.count(F.lit(1)).alias("_g")).where("_g > 1")
     open_rows = save_and_read(member.join(main.select("column", F.col("_m.group").alias("main")), "column"), "ngram-open")
-    a = open_rows.where("group != main").select("column", F.col("id").alias("a"), F.col("n").alias("na"), F.col("group").alias("ga"))
-    b = open_rows.select("column", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("group").alias("gb"), "main")
+    a = open_rows.where("group != main").select("column", F.col("id").alias("a"), F.col("n").alias("na"), F.col("held").alias("ha"), F.col("group").alias("ga"))
+    b = open_rows.select("column", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("held").alias("hb"), F.col("group").alias("gb"), "main")
     overlap = (
         a.join(b, "column")
         .where((F.col("ga") != F.col("gb")) & ((F.col("gb") == F.col("main")) | (F.col("a") < F.col("b"))))
-        .where(_may_reach(F.col("na"), F.col("nb"), percent))
+        .where(_may_reach(F.col("na"), F.col("nb"), percent) & possible(F.least("ha", "hb")))
         .select(F.least("a", "b").alias("a"), F.when(F.col("a") < F.col("b"), F.col("na")).otherwise(F.col("nb")).alias("na"),
                 F.greatest("a", "b").alias("b"), F.when(F.col("a") < F.col("b"), F.col("nb")).otherwise(F.col("na")).alias("nb"))
         .groupBy("a", "na", "b", "nb").agg(F.count(F.lit(1)).alias("_n"))
     )
-    links = links.unionByName(linked(save_and_read(overlap.where(possible).drop("_n"), "ngram-pairs")))
+    links = links.unionByName(linked(save_and_read(overlap.where(possible(F.col("_n"))).drop("_n"), "ngram-pairs")))
 
     groups = connected_components(links, "a", "b")
     found = rows.join(copies, "row", "left").join(groups, F.col("id") == F.col("node"), "left")
