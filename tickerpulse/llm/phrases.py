@@ -31,7 +31,7 @@ _SLOTS = 1 << 24
 _NEVER = 255  # no scan has this number: there are at most MAX_WORDS * SHARDS
 _BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", dtype=np.uint8))
 _SEPARATORS = _BREAKS | np.isin(np.arange(256), [9, 32])
-_COUNTS = "lang string, phrase string, words int, since int, slot int, n long"
+_COUNTS = "lang string, phrase string, since int, slot int, n long"
 
 
 def _joined(data: np.ndarray, start: np.ndarray, end: np.ndarray, first: np.ndarray, words: int) -> pa.Array:
@@ -70,18 +70,17 @@ def _count_slice(part: pa.RecordBatch, since: np.ndarray, scan: int) -> Iterator
         return pa.RecordBatch.from_arrays(
             [
                 langs.dictionary.take(pa.array(lang[one])).cast(pa.string()), _joined(data, start, end, one, words),
-                pa.array(np.full(len(one), words), pa.int32()), pa.array(begun[one], pa.int32()),
-                pa.array((grams[one] & np.uint64(len(since) - 1)).astype(np.int32)), pa.array(n, pa.int64()),
+                pa.array(begun[one], pa.int32()), pa.array((grams[one] & np.uint64(len(since) - 1)).astype(np.int32)), pa.array(n, pa.int64()),
             ],
-            names=["lang", "phrase", "words", "since", "slot", "n"],
+            names=["lang", "phrase", "since", "slot", "n"],
         )
 
     if scan < SHARDS:
         total = np.bincount(lang, minlength=len(langs.dictionary))
         none = np.zeros(len(total), dtype=np.int32)
         yield pa.RecordBatch.from_arrays(
-            [langs.dictionary.cast(pa.string()), pa.array([""] * len(total)), none, none, none, pa.array(total, pa.int64())],
-            names=["lang", "phrase", "words", "since", "slot", "n"],
+            [langs.dictionary.cast(pa.string()), pa.array([""] * len(total)), none, none, pa.array(total, pa.int64())],
+            names=["lang", "phrase", "since", "slot", "n"],
         )
         yield counted(1, np.arange(len(row)), hashes, np.zeros(len(row), dtype=np.int32))
     grams = hashes
@@ -105,7 +104,7 @@ def phrase_counts(docs: DataFrame, threshold: int = 30) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     since = np.full(_SLOTS, _NEVER, dtype=np.uint8)
-    going, done, scan, latest = None, [], 0, 0
+    key, parts, done, scan, latest = ["lang", "phrase"], [], [], 0, 0
     while scan < latest + SHARDS:
         table = spark.sparkContext.broadcast(since)
 
@@ -114,15 +113,16 @@ def phrase_counts(docs: DataFrame, threshold: int = 30) -> DataFrame:
                 for part in slices(batch, "text", 8 << 20):
                     yield from _count_slice(part, table.value, scan)
 
-        shard = rows.where(F.pmod(F.xxhash64("text"), F.lit(SHARDS)) == scan % SHARDS)
-        found = shard.mapInArrow(run, _COUNTS)
-        found = found if going is None else found.unionByName(going)
-        counts = save_and_read(
-            found.groupBy("lang", "phrase", "words").agg(F.min("since").alias("since"), F.min("slot").alias("slot"), F.sum("n").alias("n")),
-            "phrase-counts",
-        )
-        frequent = counts.where((F.col("n") >= threshold) & F.col("words").between(1, MAX_WORDS - 1)).select("slot").distinct()
-        slots = frequent.toArrow()["slot"].to_numpy()
+        shard = rows.where(F.pmod(F.xxhash64("text"), F.lit(SHARDS)) == scan % SHARDS).mapInArrow(run, _COUNTS)
+        found = shard.groupBy(key).agg(F.min("since").alias("since"), F.min("slot").alias("slot"), F.sum("n").alias("n"))
+        parts = [*parts[1 - SHARDS :], save_and_read(found, "phrase-counts")]
+        # A phrase found threshold times in all was found a fair share of them in one shard, so few need adding up.
+        cycle = reduce(DataFrame.unionByName, parts).where(F.col("since") > scan - SHARDS)
+        often = save_and_read(cycle.where((F.col("n") >= -(-threshold // SHARDS)) | (F.col("phrase") == "")).select(key).distinct(), "phrases-often")
+        total = cycle.join(often, key, "left_semi").groupBy(key).agg(F.min("since").alias("since"), F.min("slot").alias("slot"), F.sum("n").alias("n"))
+        total = save_and_read(total.where((F.col("n") >= threshold) | (F.col("phrase") == "")).withColumn("words", _size(F.col("phrase"))), "phrases-frequent")
+        slots = total.where(F.col("words").between(1, MAX_WORDS - 1)).select("slot").distinct().toArrow()["slot"].to_numpy()
+        done.append(total.where(F.col("since") == scan + 1 - SHARDS))
         new = slots[since[slots] == _NEVER]
         table.destroy()
         scan += 1
@@ -130,12 +130,13 @@ def phrase_counts(docs: DataFrame, threshold: int = 30) -> DataFrame:
             since = since.copy()
             since[new] = scan
             latest = scan
-        complete = F.col("since") <= scan - SHARDS
-        done.append(counts.where(complete & ((F.col("n") >= threshold) | (F.col("words") == 0))))
-        going = counts.where(~complete)
     return reduce(DataFrame.unionByName, done).select("lang", "phrase", "words", "n")
 
 
+def _size(phrase: Column) -> Column:
+    return F.when(phrase == "", 0).otherwise(F.regexp_count(phrase, F.lit(" ")) + 1)
+
+
 def _words(first: Column | int, size: Column | int) -> Column:
     return F.array_join(F.slice("_w", first, size), " ")
 
