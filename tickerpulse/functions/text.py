@@ -46,3 +46,9 @@ def non_blank_or_null(c: Column | str) -> Column:
     """The stripped value, or null when the value is null or blank."""
     s = strip(c)
     return F.when(s != "", s)
+
+
+def distinct_words(*texts: str) -> Column:
+    """Every longest run of letters and decimal digits in the texts, lower-cased, each once. Nulls hold none."""
+    found = [F.regexp_extract_all(F.coalesce(F.col(t), F.lit("")), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)) for t in texts]
+    return F.array_distinct(F.transform(F.flatten(F.array(*found)), F.lower))

@@ -70,8 +70,12 @@ def with_arrival(batch: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def union_ticker_batches(deduped: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Number each run's rows from 1 in arrival order, without a window over a whole run."""
-    rows = with_arrival(deduped, watchlist)
-    ranked = global_rank(rows, [F.col("batch_id"), F.col("arrival")], rank_col="_g")
+    return numbered_by_run(with_arrival(deduped, watchlist), [F.col("arrival")])
+
+
+def numbered_by_run(rows: DataFrame, order: list[Column]) -> DataFrame:
+    """Add seq, each row's place in its run from 1."""
+    ranked = global_rank(rows, [F.col("batch_id"), *order], rank_col="_g")
     # Rows of earlier runs come first in the global order; subtract their count per run.
     firsts = ranked.groupBy("batch_id").agg(F.min("_g").alias("_first"))
     return ranked.join(firsts, "batch_id").withColumn("seq", (F.col("_g") - F.col("_first") + 1).cast("long")).drop(
@@ -150,14 +154,12 @@ def dedup_by_article_key(by_news_id: DataFrame) -> DataFrame:
     return keep_first(by_news_id, ["ArticleKey"], [F.col("_order")])
 
 
-class RunMerge:
-    """Every intermediate of merging run `batch_id` into `store`, as lazy DataFrames."""
+class Merge:
+    """Every intermediate of merging one run's numbered article rows into `store`, as lazy DataFrames."""
 
-    def __init__(self, pages: DataFrame, store: DataFrame | None, watchlist: DataFrame, batch_id: int):
+    def __init__(self, batch_id: int, numbered: DataFrame, store: DataFrame | None):
         self.batch_id = batch_id
-        self.flattened = run_batch(pages, watchlist, batch_id)
-        self.deduped = dedup_by_url(self.flattened)
-        self.numbered = with_batch_keys(union_ticker_batches(self.deduped, watchlist))
+        self.numbered = numbered
         self.store = store
         self.store_keyed = repaired_store_keys(store) if store is not None else None
         if self.store_keyed is not None:
@@ -173,6 +175,15 @@ class RunMerge:
         extra = [c for c in self.final.columns if c not in STORE_COLUMNS and c not in ("origin", "_order")]
         return self.final.select(*STORE_COLUMNS, *extra)
 
+
+class RunMerge(Merge):
+    """The merge of run `batch_id` of landed pages."""
+
+    def __init__(self, pages: DataFrame, store: DataFrame | None, watchlist: DataFrame, batch_id: int):
+        self.flattened = run_batch(pages, watchlist, batch_id)
+        self.deduped = dedup_by_url(self.flattened)
+        super().__init__(batch_id, with_batch_keys(union_ticker_batches(self.deduped, watchlist)), store)
+
     def metrics(self) -> DataFrame:
         """Rows retrieved, stored, new and final per upper-cased ticker and in total."""
         return merge_metrics(self.batch_id, self.deduped, self.store, self.new_rows, self.final)

@@ -7,20 +7,25 @@ scalars (the current version, whether a run is void or already applied).
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.operators.merge import (
+    Merge,
     RunMerge,
     incremental_merge,
     merge_metrics,
+    numbered_by_run,
     repair_store,
     store_ordered,
+    with_batch_keys,
 )
 from tickerpulse.operators.pages import RATE_LIMITED, live_errors
 from tickerpulse.operators.report import news_listing, ticker_summary
+from tickerpulse.operators.selection import select_ticker_news
 from tickerpulse.operators.sentiment import backfill_sentiment
 from tickerpulse.session import cut_lineage
 from tickerpulse.sources import store as versioned
@@ -61,7 +66,7 @@ def merged_store(
     return backfilled(merge, lexicon, modifiers), merge
 
 
-def backfilled(merge: RunMerge, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+def backfilled(merge: Merge, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     # Backfill reads its input twice (scored rows pass through, unscored ones are scored), so
     # the merged rows are materialised once in the shared checkpoint folder first.
     return store_ordered(backfill_sentiment(cut_lineage(merge.result()), lexicon, modifiers))
@@ -87,19 +92,54 @@ def update_news_store(
     if batch_id in versioned.applied_batches(spark, root) or run_is_void(pages, batch_id):
         return UpdateResult(store, None, cur, False)
     merge = RunMerge(pages, store, watchlist, batch_id)
-    if cur is not None and cur["clean"]:
-        delta, new = incremental_merge(merge.numbered, store, cur["max_seq"])
-        scored = store_ordered(backfill_sentiment(cut_lineage(delta), lexicon, modifiers))
-        record = versioned.append_delta(scored, root, batch_id, cur["max_seq"])
-    else:
-        new = merge.new_rows
-        record = versioned.write_store(backfilled(merge, lexicon, modifiers), root, batch_id=batch_id, clean=True)
+    record, new = _commit_merge(root, merge, cur, lexicon, modifiers)
     final = versioned.read_version(spark, record)
     metrics = merge_metrics(batch_id, merge.deduped, store, new, final)
     metrics.write.mode("overwrite").parquet(f"{root.rstrip('/')}/_metrics/batch_id={batch_id}")
     return UpdateResult(final, metrics, record, True)
 
 
+def _commit_merge(root: str, merge: Merge, cur: dict | None, lexicon: DataFrame, modifiers: DataFrame) -> tuple[dict, DataFrame]:
+    """Save a merge as the store's next version; return its record and the run's rows that were not stored yet."""
+    if cur is not None and cur["clean"]:
+        delta, new = incremental_merge(merge.numbered, merge.store, cur["max_seq"])
+        scored = store_ordered(backfill_sentiment(cut_lineage(delta), lexicon, modifiers))
+        return versioned.append_delta(scored, root, merge.batch_id, cur["max_seq"]), new
+    return versioned.write_store(backfilled(merge, lexicon, modifiers), root, batch_id=merge.batch_id, clean=True), merge.new_rows
+
+
+def collect_ticker_news(
+    spark: SparkSession,
+    root: str,
+    corpus: DataFrame,
+    watchlist: DataFrame,
+    companies: DataFrame,
+    fetch_runs: DataFrame,
+    lexicon: DataFrame,
+    modifiers: DataFrame,
+) -> DataFrame | None:
+    """Collect every run's articles from the corpus and merge them into the store at `root`, oldest run first.
+
+    All runs are selected in one pass over the corpus and landed as article rows under the store, one
+    folder a run. Each run then becomes one store version. Runs already committed are skipped, so a
+    restarted job goes on after the last one. A run without articles still repairs and scores a
+    store that needs it.
+    """
+    applied = versioned.applied_batches(spark, root)
+    runs = [r["batch_id"] for r in fetch_runs.select("batch_id").distinct().orderBy("batch_id").collect() if r["batch_id"] not in applied]
+    if runs:
+        batches = select_ticker_news(corpus, watchlist, companies, fetch_runs.where(F.col("batch_id").isin(runs)))
+        landed = f"{root.rstrip('/')}/landed/{uuid.uuid4().hex}"
+        rows = with_batch_keys(numbered_by_run(batches, [F.col("ticker_pos"), F.col("window_idx"), F.col("rank")]))
+        rows.write.partitionBy("batch_id").parquet(landed)
+        rows = spark.read.schema(rows.schema).parquet(landed)
+        for batch_id in runs:
+            cur = versioned.current_version(spark, root)
+            store = versioned.read_version(spark, cur) if cur is not None else None
+            _commit_merge(root, Merge(batch_id, rows.where(F.col("batch_id") == batch_id), store), cur, lexicon, modifiers)
+    return versioned.read_store(spark, root)
+
+
 def repair_news_store(spark: SparkSession, root: str, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame | None:
     """Repair keys, drop duplicate keys and score unscored rows; commit as a new version.
 

@@ -68,9 +68,9 @@ def read_if_there(spark: SparkSession, path: str, schema: T.StructType | str, so
         return spark.createDataFrame([], schema)
 
 
-def read_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+def read_pages(spark: SparkSession, base_dir: str, name: str = "news_pages") -> DataFrame:
     """Landed pages, bound to the declared nested schema."""
-    return spark.read.schema(PAGE_SCHEMA).parquet(table_path(base_dir, "news_pages"))
+    return spark.read.schema(PAGE_SCHEMA).parquet(table_path(base_dir, name))
 
 
 def read_store_table(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ runs are merged with the versioned-store job, whose version log records every ap
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.times import parse_published_at
@@ -28,8 +28,14 @@ def land_run(pages: DataFrame, landing_dir: str) -> None:
     end_run(pages, landing_dir)
 
 
+def page_counts(pages: DataFrame) -> DataFrame:
+    """How many different pages each run has. A page that landed twice is one, a failed and a good response are two."""
+    pages = pages.select(*page_ops.PAGE_KEY, "code").distinct()
+    return pages.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_pages"))
+
+
 def end_run(pages: DataFrame, landing_dir: str) -> None:
-    counts = pages.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_pages"))
+    counts = page_counts(pages)
     counts.write.mode("append").parquet(f"{landing_dir}/ended")
 
 
@@ -70,11 +76,11 @@ def complete_runs(spark: SparkSession, landing_dir: str, out_dir: str) -> list[i
 
     A run is complete when the record that ends it has landed and so many of its pages were read.
     """
-    read = _landed(spark, out_dir).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
+    read = page_counts(_landed(spark, out_dir))
     ended = {r["batch_id"]: r["n_pages"] for r in read_if_there(spark, f"{landing_dir}/ended", ENDED_SCHEMA).collect()}
     runs = []
     for row in read.orderBy("batch_id").collect():
-        if row["n"] < ended.get(row["batch_id"], float("inf")):
+        if row["n_pages"] < ended.get(row["batch_id"], float("inf")):
             break
         runs.append(row["batch_id"])
     return runs
@@ -152,3 +158,41 @@ def hourly_mentions_stream(spark: SparkSession, landing_dir: str, out_dir: str,
     query.awaitTermination()
     # An hour's count only grows, so its largest is its latest.
     return spark.read.parquet(f"{out_dir}/mentions").groupBy("Ticker", "hour_start").agg(F.max("n_articles").alias("n_articles"))
+
+
+def revisions(landed: DataFrame) -> DataFrame:
+    """(url, revision, first_batch_id, last_batch_id, title, description, publishedAt) from one row per url and run.
+
+    A new revision begins at the url's first run and wherever one of the three texts differs from the run before.
+    """
+    runs = Window.partitionBy("url").orderBy("batch_id")
+    texts = F.struct("title", "description", "publishedAt")
+    changed = F.lag(texts).over(runs).isNull() | ~F.lag(texts).over(runs).eqNullSafe(texts)
+    numbered = landed.withColumn("_new", changed.cast("int")).withColumn("revision", F.sum("_new").over(runs).cast("int"))
+    return numbered.groupBy("url", "revision", "title", "description", "publishedAt").agg(
+        F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id")
+    ).select("url", "revision", "first_batch_id", "last_batch_id", "title", "description", "publishedAt")
+
+
+def article_revisions_stream(spark: SparkSession, landing_dir: str, out_dir: str, watchlist: DataFrame) -> DataFrame:
+    """How each article was edited from run to run, from good landed pages.
+
+    The state holds one row per url and run: the first in the run's arrival order. A smaller one that
+    arrives later takes its place, so pages may land in any order, in any number of files, and more
+    than once. Each micro-batch saves the rows it changed in a folder of its own, which a replay
+    after a restart overwrites.
+    """
+    articles = page_ops.article_rows(page_stream(spark, landing_dir).where("code IS NULL")).where("url IS NOT NULL")
+    place = F.struct("wl_rank", "from_date", "page", "pos", "to_date", "title", "description", "publishedAt")
+    first = page_ops.with_arrival_rank(articles, watchlist).groupBy("url", "batch_id").agg(F.min(place).alias("first"))
+
+    def save(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/first/epoch={epoch_id}")
+
+    query = (
+        first.writeStream.outputMode("update").foreachBatch(save)
+        .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    latest = spark.read.parquet(f"{out_dir}/first").groupBy("url", "batch_id").agg(F.min("first").alias("first"))
+    return revisions(latest.select("url", "batch_id", "first.title", "first.description", "first.publishedAt"))
