@@ -104,33 +104,59 @@ def phrase_counts(docs: DataFrame, threshold: int = 30) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     since = np.full(_SLOTS, _NEVER, dtype=np.uint8)
-    key, parts, done, scan, latest = ["lang", "phrase"], [], [], 0, 0
+    parts, done, scan, latest = [], [], 0, 0
+    # A phrase found threshold times in all was found this often in some shard, so few phrases need adding up.
+    often = (F.col("n") >= -(-threshold // SHARDS)) | (F.col("phrase") == "")
+    shorter = _size(F.col("phrase")).between(1, MAX_WORDS - 1)
     while scan < latest + SHARDS:
         table = spark.sparkContext.broadcast(since)
 
         def run(batches: Iterator[pa.RecordBatch], table=table, scan=scan) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in slices(batch, "text", 8 << 20):
+                for part in slices(batch, "text"):
                     yield from _count_slice(part, table.value, scan)
 
         shard = rows.where(F.pmod(F.xxhash64("text"), F.lit(SHARDS)) == scan % SHARDS).mapInArrow(run, _COUNTS)
-        found = shard.groupBy(key).agg(F.min("since").alias("since"), F.min("slot").alias("slot"), F.sum("n").alias("n"))
-        parts = [*parts[1 - SHARDS :], save_and_read(found, "phrase-counts")]
-        # A phrase found threshold times in all was found a fair share of them in one shard, so few need adding up.
-        cycle = reduce(DataFrame.unionByName, parts).where(F.col("since") > scan - SHARDS)
-        often = save_and_read(cycle.where((F.col("n") >= -(-threshold // SHARDS)) | (F.col("phrase") == "")).select(key).distinct(), "phrases-often")
-        total = cycle.join(often, key, "left_semi").groupBy(key).agg(F.min("since").alias("since"), F.min("slot").alias("slot"), F.sum("n").alias("n"))
-        total = save_and_read(total.where((F.col("n") >= threshold) | (F.col("phrase") == "")).withColumn("words", _size(F.col("phrase"))), "phrases-frequent")
-        slots = total.where(F.col("words").between(1, MAX_WORDS - 1)).select("slot").distinct().toArrow()["slot"].to_numpy()
-        done.append(total.where(F.col("since") == scan + 1 - SHARDS))
-        new = slots[since[slots] == _NEVER]
+        parts = [*parts[1 - SHARDS :], save_and_read(_added(shard), "phrase-counts")]
         table.destroy()
+        cycle = reduce(DataFrame.unionByName, parts)
+        # Phrases that have been counted in every shard are done, and the threshold decides.
+        counted = cycle.where(F.col("since") == scan + 1 - SHARDS)
+        total = save_and_read(_added(_in_slots(counted, _slots(counted.where(often)))).where((F.col("n") >= threshold) | (F.col("phrase") == "")), "phrases-done")
+        done.append(total)
+        # Others may have reached it already.
+        going = _added(cycle.where((F.col("since") > scan + 1 - SHARDS) & often)).where(F.col("n") >= threshold)
+        slots = _slots(total.unionByName(going).where(shorter))
+        new = slots[since[slots] == _NEVER]
         scan += 1
         if len(new):
             since = since.copy()
             since[new] = scan
             latest = scan
-    return reduce(DataFrame.unionByName, done).select("lang", "phrase", "words", "n")
+    return reduce(DataFrame.unionByName, done).select("lang", "phrase", _size(F.col("phrase")).alias("words"), "n")
+
+
+def _added(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("lang", "phrase").agg(F.min("since").alias("since"), F.min("slot").alias("slot"), F.sum("n").alias("n"))
+
+
+def _slots(counts: DataFrame) -> np.ndarray:
+    """The slots of some phrases: at most as many as the table has."""
+    return counts.select("slot").distinct().toArrow()["slot"].to_numpy()
+
+
+def _in_slots(counts: DataFrame, slots: np.ndarray) -> DataFrame:
+    """The rows in these slots, picked where they lie, so that the many rare phrases are not shuffled again."""
+    wanted = np.zeros(_SLOTS, dtype=bool)
+    wanted[slots] = True
+    table = counts.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(table.value).view(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(wanted[batch["slot"].to_numpy()]))
+
+    return counts.mapInArrow(run, counts.schema)
 
 
 def _size(phrase: Column) -> Column:

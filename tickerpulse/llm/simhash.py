@@ -32,6 +32,7 @@ BITS = 64
 # Rows of a bounded sample from which bit correlation and candidate counts are estimated. They
 # only steer the choice of parts; every choice finds the same links.
 SAMPLE_ROWS = 4_000
+_BLOCK = 256  # sampled rows compared with all others at once
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
@@ -50,15 +51,16 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fingerprint long) for every row; an empty or null text has fingerprint 0."""
+    """(doc_id, text_hash, fingerprint), all long, for every row; an empty or null text has fingerprint 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 found = pa.array([fingerprint(t, shingle) for t in part["text"].to_pylist()], pa.int64())
-                yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), found], names=["doc_id", "fingerprint"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_hash"], found], names=["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
+    return rows.mapInArrow(run, "doc_id long, text_hash long, fingerprint long")
 
 
 def correlated_parts(bits: np.ndarray, m: int) -> list[list[int]]:
@@ -94,7 +96,7 @@ def allocate(costs: list[list[float]], total: int) -> tuple[float, list[int]]:
 
 def plan_parts(sample: np.ndarray, rows: int, distance: int) -> list[tuple[list[int], int]]:
     """(bits, threshold) of each part to probe, by estimated rows probed and candidates met."""
-    bits = np.unpackbits(sample.astype(np.int64).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").astype(np.float64)
+    bits = np.unpackbits(sample.astype(np.int64).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").astype(np.float32)
     pairs = max(1, len(sample) * (len(sample) - 1) // 2)
     choices = []
     for m in range(1, distance + 2):
@@ -102,8 +104,11 @@ def plan_parts(sample: np.ndarray, rows: int, distance: int) -> list[tuple[list[
         for part in parts:
             own = bits[:, part]
             ones = own.sum(axis=1)
-            far = ones[:, None] + ones[None, :] - 2 * own @ own.T
-            near = [(np.count_nonzero(far <= t) - len(sample)) / 2 for t in range(distance + 1)]
+            near = np.full(distance + 1, -float(len(sample)))  # a row is not its own neighbour
+            for at in range(0, len(own), _BLOCK):
+                far = ones[at : at + _BLOCK, None] + ones - 2 * own[at : at + _BLOCK] @ own.T
+                near += [np.count_nonzero(far <= t) for t in range(distance + 1)]
+            near /= 2
             balls = np.cumsum([len(list(combinations(range(len(part)), t))) for t in range(distance + 1)])
             costs.append([near[t] / pairs * rows * (rows - 1) / 2 + float(balls[t]) * rows for t in range(distance + 1)])
         cost, thresholds = allocate(costs, distance - m + 1)
@@ -127,8 +132,8 @@ def _flipped(value: Column, masks: list[int]) -> Column:
 def fingerprint_links(distinct: DataFrame, distance: int = 2) -> DataFrame:
     """Links (a, b) that connect exactly the fingerprints reachable through steps of up to distance bits."""
     rows = distinct.count()
-    every = max(1, rows // SAMPLE_ROWS)
-    sample = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(every)) == 0).limit(2 * SAMPLE_ROWS)
+    every = max(1, -(-rows // SAMPLE_ROWS))
+    sample = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(every)) == 0).limit(SAMPLE_ROWS)
     parts = plan_parts(np.array([r[0] for r in sample.collect()], dtype=np.int64), rows, distance)
 
     held = distinct.select(
@@ -176,23 +181,32 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 2)
     are one group, repeated rows stay repeated, and an empty table gives an empty one. Other
     columns of docs are ignored.
     """
+    found = _grouped(docs, shingle, distance)
+    return found.select("doc_id", "fingerprint", "group", F.col("first.doc_id").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """(doc_id, text_hash, fingerprint, group, first) for every row; first is the smallest (doc_id, text_hash) of its group."""
     prints = cut_lineage(fingerprints(docs, shingle))
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("_first"))
-    groups = connected_components(fingerprint_links(first.select("fingerprint"), distance), "a", "b")
-    joined = first.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
+    firsts = prints.groupBy("fingerprint").agg(F.min(named).alias("_first"))
+    groups = connected_components(fingerprint_links(firsts.select("fingerprint"), distance), "a", "b")
+    joined = firsts.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "_first", F.coalesce("component", "fingerprint").alias("group")
     )
-    ids = joined.groupBy("group").agg(F.min("_first").alias("component_id"))
-    labels = joined.join(ids, "group").select("fingerprint", "group", "component_id")
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "group", "component_id")
+    ids = joined.groupBy("group").agg(F.min("_first").alias("first"))
+    labels = joined.join(ids, "group").select("fingerprint", "group", "first")
+    return prints.join(labels, "fingerprint").select("doc_id", "text_hash", "fingerprint", "group", "first")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """The rows of docs with one document of each near-duplicate group: the one with the smallest doc_id.
 
-    Of rows that repeat a doc_id one stays, or none if one of their texts is a copy; rows without a
-    doc_id stay as they are.
+    Different texts that share a doc_id are different documents. Of repeated rows one stays; rows
+    without a doc_id stay as they are.
     """
-    spare = near_duplicate_groups(docs, shingle, distance).where("doc_id > component_id").select("doc_id")
-    kept = docs.where("doc_id IS NOT NULL").join(spare, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    key = ["doc_id", "_text_hash"]
+    spare = _grouped(docs, shingle, distance).where(F.struct("doc_id", "text_hash") != F.col("first")).select("doc_id", F.col("text_hash").alias("_text_hash"))
+    named = docs.where("doc_id IS NOT NULL").withColumn("_text_hash", F.xxhash64("text"))
+    kept = named.join(spare, key, "left_anti").dropDuplicates(key)
     return kept.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))

@@ -84,13 +84,26 @@ class WordEncoder:
         self.id_type = id_type(self._tokenizer.get_vocab_size())
         self.width = self.id_type.itemsize
         self._known: dict[bytes, bytes] = {}
+        self._parted: dict[str, bool] = {}
+
+    def _parts(self, letter: str) -> bool:
+        """Whether the tokenizer parts a letter or digit from punctuation after it.
+
+        Some letters fall into a letter and a mark when they are normalised, and marks join punctuation.
+        """
+        if letter.isascii():
+            return letter.isalnum()
+        if letter not in self._parted:
+            alone, dot, both = (self._tokenizer.encode(x, add_special_tokens=False).ids for x in (letter, ".", letter + "."))
+            self._parted[letter] = letter.isalnum() and alone + dot == both
+        return self._parted[letter]
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode words, or the two parts of those that end in punctuation after a letter or digit."""
         known, cut, parts = self._known, {}, set()
         for word in words:
             core = word.rstrip(_TAIL)
-            if core and len(core) < len(word) and core.decode("utf-8")[-1].isalnum() and not any(s in word for s in self._special):
+            if core and len(core) < len(word) and self._parts(core.decode("utf-8")[-1]) and not any(s in word for s in self._special):
                 cut[word] = core, word[len(core) :]
                 parts.update(cut[word])
             else:
