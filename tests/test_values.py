@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickerpulse.operators import analytics, clusters, merge, report
-from tickerpulse.operators.ordering import global_rank
+from tickerpulse.operators.ordering import global_rank, without_repeats
 from tickerpulse.plans import jobs
 from tickerpulse.sources import store as versioned
 from tickerpulse.sources.tables import PAGE_SCHEMA, STORE_SCHEMA
@@ -188,3 +188,42 @@ def test_hourly_mentions_do_not_depend_on_the_files_of_a_run(spark, scratch_dir)
         page.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing/pages")
     got = streaming.hourly_mentions_stream(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out").collect()
     assert {r["hour_start"].isoformat() + "Z": r["n_articles"] for r in got} == {T1: 2, T2: 1, T3: 1}
+
+
+def test_merge_reads_only_the_months_of_the_run(spark, words, watchlist, scratch_dir):
+    """The store lies in folders by month; a run's rows meet those of their own months and those without a readable time."""
+    root = f"{scratch_dir}/store"
+    times = ["2025-08-31T23:59:59Z", "2025-09-01T01:00:00+02:00", "2025-09-01", T1, "yesterday", None]
+    old = stored(spark, [("NVDA", f"u{i}", f"t{i}", t, 0.5, "positive", 0, i) for i, t in enumerate(times)])
+    record = versioned.write_store(old, root, clean=True)
+    assert record["dated"] and record["max_seq"] == 5
+    read = lambda *months: sorted(r["url"] for r in versioned.read_months(spark, record, list(months)).collect())
+    assert read(dt.date(2025, 8, 1)) == ["u0", "u1"] and read(dt.date(2025, 10, 1), None) == ["u3", "u4", "u5"] and read() == []
+    plan = versioned.read_months(spark, record, [dt.date(2025, 8, 1)])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_month" in plan or "PartitionFilters: [_month" in plan
+    again = [("u0", "t0", times[0]), ("u4", "t4", "yesterday"), (" u5", "T5", None), ("u1", "t1", T1), ("u6", "t6", times[2])]
+    res = jobs.update_news_store(spark, root, landed(spark, 1, [("NVDA", DAY, again, None)]), watchlist, *words, 1)
+    assert sorted((r["url"], r["publishedAt"]) for r in res.store.where("batch_id = 1").collect()) == [("u1", T1), ("u6", times[2])]
+    total = res.metrics.where("level = 'total'").first()
+    assert (total["retrieved"], total["stored"], total["new"], total["final"]) == (5, 6, 2, 8)
+    # Counts go on from those of the update before.
+    res = jobs.update_news_store(spark, root, landed(spark, 2, [("MSFT", DAY, [("m", "m", T1)], None)]), watchlist, *words, 2)
+    assert {(r["Ticker"], r["stored"], r["new"], r["final"]) for r in res.metrics.collect()} == {("MSFT", 0, 1, 1), ("NVDA", 8, 0, 8), (None, 8, 1, 9)}
+
+
+def test_a_store_with_foreign_keys_is_searched_whole(spark, words, watchlist, scratch_dir):
+    """A stored key that its row doesn't give may lie in any month."""
+    root = f"{scratch_dir}/store"
+    rows = stored(spark, [("NVDA", "u1", "a", "2025-07-01", 0.5, "positive", 0, 1), ("NVDA", "u2", "b", T1, 0.5, "positive", 0, 2)])
+    moved = rows.withColumn("publishedAt", F.when(F.col("url") == "u2", "2025-01-01").otherwise(F.col("publishedAt")))
+    assert not versioned.write_store(moved, root, clean=True)["dated"]
+    res = jobs.update_news_store(spark, root, landed(spark, 1, [("NVDA", DAY, [("u2", "b", T1)], None)]), watchlist, *words, 1)
+    assert res.store.count() == 2
+
+
+def test_repeats_are_judged_on_keys_alone(spark):
+    rows = [(1, "a", "x", "p"), (1, "a", "x", "p"), (2, "a", "y", "q"), (3, "b", "x", "r"), (4, None, "y", "s"), (5, None, "z", "t"), (6, "c", None, "u")]
+    df = spark.createDataFrame(rows, "seq int, k string, m string, text string")
+    kept = lambda keys: sorted(r["seq"] for r in without_repeats(df, keys, "seq").collect())
+    assert kept(["k"]) == [1, 3, 4, 6] and kept(["k", "m"]) == [1, 4, 6]
+    assert without_repeats(df.where("false"), ["k"], "seq").count() == 0

@@ -5,19 +5,21 @@ Steps, each a DataFrame -> DataFrame function:
   NewsID is stored -> stored rows then new rows -> first per NewsID -> first per ArticleKey.
 
 "First" is always an explicit order (stored rows by arrival_seq, then batch rows in arrival
-order) and is computed as a grouped min, so copies and hot keys collapse map-side before the
-shuffle. Key repair needs one bit for the whole store (is any key null?), computed as a one-row
+order) and is decided on the keys alone, as a grouped min, so copies and hot keys collapse map-side
+before the shuffle and article texts are not shuffled. Key repair needs one bit for the whole store (is any key null?), computed as a one-row
 aggregate and broadcast.
 """
 
 from __future__ import annotations
 
+from functools import cached_property, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerpulse.functions.keys import article_key, news_id
-from tickerpulse.operators.ordering import global_rank, keep_first
+from tickerpulse.operators.ordering import global_rank, keep_first, without_repeats
 from tickerpulse.operators.pages import article_rows, cut_pages, with_arrival_rank
 from tickerpulse.session import cut_lineage
 
@@ -147,15 +149,19 @@ def append_to_store(store_keyed: DataFrame | None, new_rows: DataFrame) -> DataF
 
 
 def dedup_by_news_id(combined: DataFrame) -> DataFrame:
-    return keep_first(combined, ["NewsID"], [F.col("_order")])
+    return without_repeats(combined, ["NewsID"], "_order")
 
 
-def dedup_by_article_key(by_news_id: DataFrame) -> DataFrame:
-    return keep_first(by_news_id, ["ArticleKey"], [F.col("_order")])
+def dedup_by_both_keys(combined: DataFrame) -> DataFrame:
+    """First row per NewsID, then of those the first per ArticleKey."""
+    return without_repeats(combined, ["NewsID", "ArticleKey"], "_order")
 
 
 class Merge:
-    """Every intermediate of merging one run's numbered article rows into `store`, as lazy DataFrames."""
+    """Every intermediate of merging one run's numbered article rows into `store`.
+
+    by_news_id and final run a job on the keys when first used; everything else is lazy.
+    """
 
     def __init__(self, batch_id: int, numbered: DataFrame, store: DataFrame | None):
         self.batch_id = batch_id
@@ -167,8 +173,14 @@ class Merge:
         else:
             self.new_rows = self.numbered
         self.combined = append_to_store(self.store_keyed, self.new_rows)
-        self.by_news_id = dedup_by_news_id(self.combined)
-        self.final = dedup_by_article_key(self.by_news_id)
+
+    @cached_property
+    def by_news_id(self) -> DataFrame:
+        return dedup_by_news_id(self.combined)
+
+    @cached_property
+    def final(self) -> DataFrame:
+        return dedup_by_both_keys(self.combined)
 
     def result(self) -> DataFrame:
         """The merged store rows (before sentiment backfill), in store column order."""
@@ -239,20 +251,18 @@ def merge_metrics(
     batch_id: int, retrieved: DataFrame, stored: DataFrame | None, new: DataFrame, final: DataFrame
 ) -> DataFrame:
     """Per upper-cased ticker (null its own group) and in total: rows retrieved, stored before the
-    merge, new and in the final store. One stage-tagged union and one rollup."""
-    stages = [
-        retrieved.select(F.col("Ticker"), F.lit("retrieved").alias("stage")),
-        new.select(F.col("Ticker"), F.lit("new").alias("stage")),
-        final.select(F.upper("Ticker").alias("Ticker"), F.lit("final").alias("stage")),
+    merge, new and in the final store. One stage-tagged union and one rollup.
+
+    Each table has one row per article, or counted ones with their number in `_n`.
+    """
+    stages = {"retrieved": retrieved, "stored": stored, "new": new, "final": final}
+    tagged = [
+        rows.select(F.upper("Ticker").alias("Ticker"), F.lit(stage).alias("stage"), (F.col("_n") if "_n" in rows.columns else F.lit(1)).cast("long").alias("_n"))
+        for stage, rows in stages.items() if rows is not None
     ]
-    if stored is not None:
-        stages.append(stored.select(F.upper("Ticker").alias("Ticker"), F.lit("stored").alias("stage")))
-    tagged = stages[0]
-    for s in stages[1:]:
-        tagged = tagged.unionByName(s)
-    counts = tagged.rollup("Ticker").agg(
+    counts = reduce(DataFrame.unionByName, tagged).rollup("Ticker").agg(
         F.grouping("Ticker").alias("_g"),
-        *[F.count_if(F.col("stage") == s).alias(s) for s in ("retrieved", "stored", "new", "final")],
+        *[F.coalesce(F.sum(F.when(F.col("stage") == s, F.col("_n"))), F.lit(0)).alias(s) for s in stages],
     )
     return counts.select(
         F.lit(batch_id).cast("long").alias("batch_id"),
@@ -263,7 +273,7 @@ def merge_metrics(
 
 
 def _stored_matches(store: DataFrame, keys: DataFrame, col: str) -> DataFrame:
-    """Stored values of `col` that some batch row also has. Only that column of the store is read."""
+    """Stored values of `col` that some batch row also has."""
     return store.select(col).join(keys.select(col).distinct(), col, "left_semi").distinct()
 
 
@@ -274,8 +284,8 @@ def incremental_merge(numbered: DataFrame, store: DataFrame, max_seq: int | None
     after a merge is clean). Then no stored row can lose either deduplication, so the merge only
     decides which batch rows to add: those whose NewsID is not stored, first per NewsID, then
     those whose ArticleKey is not stored, first per ArticleKey, in arrival order. This equals
-    the full merge's result and costs a scan of two store columns instead of two shuffles of the
-    whole store.
+    the full merge's result and reads two columns of the store, or of the part of it that can hold
+    a row's keys.
     """
     new = numbered.join(_stored_matches(store, numbered, "NewsID"), "NewsID", "left_anti")
     first_ids = keep_first(new, ["NewsID"], [F.col("seq")])
@@ -313,8 +323,7 @@ def verify_store_keys(store: DataFrame) -> DataFrame:
 def repair_store(store: DataFrame) -> DataFrame:
     """Recompute missing keys, then keep the first row per NewsID and per ArticleKey."""
     keyed = _stored_side(repaired_store_keys(store))
-    kept = dedup_by_article_key(dedup_by_news_id(keyed))
-    return kept.drop("origin", "_order")
+    return dedup_by_both_keys(keyed).drop("origin", "_order")
 
 
 def store_ordered(df: DataFrame) -> DataFrame:

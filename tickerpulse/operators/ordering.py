@@ -1,8 +1,9 @@
 """Distributed keep-first and global ranking.
 
 Both avoid a window over the whole table in one task: keep-first is an aggregate with map-side
-partial aggregation (so a hot key or a large group of copies collapses before the shuffle), and
-a global rank is a range-partitioned sort plus per-partition offsets.
+partial aggregation (so a hot key or a large group of copies collapses before the shuffle), on
+keys alone where rows are wide, and a global rank is a range-partitioned sort plus per-partition
+offsets.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerpulse.session import cut_lineage
+from tickerpulse.session import cut_lineage, save_and_read
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -31,6 +32,25 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return picked.select(*[F.col(f"_first._row.{c}").alias(c) for c in cols])
 
 
+def without_repeats(df: DataFrame, keys: Sequence[str], place: str) -> DataFrame:
+    """Keep the first row in `place` for each value of the first key, then of those rows for each value of the next.
+
+    For wide rows of which few must go: winners are picked on keys and place alone, the other places
+    are saved, and an anti join takes them out. Spark broadcasts them if they are small, so the wide
+    rows stay where they are. Rows that share a place must be copies of one row and leave one. Null
+    keys compare equal; places are not null.
+    """
+    rows = df.groupBy(place).agg(F.count(F.lit(1)).alias("_copies"), *[F.min(k).alias(k) for k in keys])
+    first = rows
+    for i, key in enumerate(keys):
+        rest = [place, *keys[i + 1 :]]
+        first = first.groupBy(key).agg(F.min(F.struct(*rest)).alias("_first")).select(*[F.col(f"_first.{c}").alias(c) for c in rest])
+    judged = rows.select(place, "_copies").join(first.withColumn("_kept", F.lit(True)), place, "left")
+    out = save_and_read(judged.where("_kept IS NULL OR _copies > 1").select(place, "_kept"), "repeated-rows")
+    copied = df.join(out.where("_kept"), place, "left_semi").dropDuplicates([place])
+    return df.join(out, place, "left_anti").select(*df.columns).unionByName(copied.select(*df.columns))
+
+
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Add a 1-based position in `order` without funnelling the table through one task.
 

@@ -29,6 +29,7 @@ from tickerpulse.operators.selection import select_ticker_news
 from tickerpulse.operators.sentiment import backfill_sentiment
 from tickerpulse.session import cut_lineage
 from tickerpulse.sources import store as versioned
+from tickerpulse.sources.tables import read_if_there
 
 
 @dataclass
@@ -85,7 +86,8 @@ def update_news_store(
 
     A run already committed, or a void run, leaves the current version as it is. A clean current
     version (one this job wrote) gets the new rows as one more delta folder; any other store is
-    merged in full once and rewritten, which makes it clean.
+    merged in full once and rewritten, which makes it clean. The counts of stored rows per ticker
+    are kept with each version, so an update of a clean store doesn't count it again.
     """
     cur = versioned.current_version(spark, root)
     store = versioned.read_version(spark, cur) if cur is not None else None
@@ -93,16 +95,38 @@ def update_news_store(
         return UpdateResult(store, None, cur, False)
     merge = RunMerge(pages, store, watchlist, batch_id)
     record, new = _commit_merge(root, merge, cur, lexicon, modifiers)
-    final = versioned.read_version(spark, record)
-    metrics = merge_metrics(batch_id, merge.deduped, store, new, final)
-    metrics.write.mode("overwrite").parquet(f"{root.rstrip('/')}/_metrics/batch_id={batch_id}")
-    return UpdateResult(final, metrics, record, True)
+    before = None if cur is None else _ticker_counts(spark, root, cur)
+    after = versioned.newest_folder(spark, record).groupBy(F.upper("Ticker").alias("Ticker")).agg(F.count(F.lit(1)).alias("_n"))
+    if len(record["paths"]) > 1:
+        after = after.unionByName(before)
+    path = _metrics_path(root, record)
+    merge_metrics(batch_id, merge.deduped, before, new, after).write.mode("errorifexists").parquet(path)
+    return UpdateResult(versioned.read_version(spark, record), spark.read.schema(METRICS_SCHEMA).parquet(path), record, True)
+
+
+METRICS_SCHEMA = "batch_id long, level string, Ticker string, retrieved long, stored long, new long, final long"
+
+
+def _metrics_path(root: str, record: dict) -> str:
+    return f"{root.rstrip('/')}/_metrics/{record['version']:08d}"
+
+
+def _ticker_counts(spark: SparkSession, root: str, record: dict) -> DataFrame:
+    """(Ticker, _n) of a version: as its update counted them, or counted now if no update wrote it."""
+    known = read_if_there(spark, _metrics_path(root, record), METRICS_SCHEMA)
+    if known.isEmpty():
+        return versioned.read_version(spark, record).groupBy(F.upper("Ticker").alias("Ticker")).agg(F.count(F.lit(1)).alias("_n"))
+    return known.where("level = 'ticker'").select("Ticker", F.col("final").alias("_n"))
 
 
 def _commit_merge(root: str, merge: Merge, cur: dict | None, lexicon: DataFrame, modifiers: DataFrame) -> tuple[dict, DataFrame]:
     """Save a merge as the store's next version; return its record and the run's rows that were not stored yet."""
     if cur is not None and cur["clean"]:
-        delta, new = incremental_merge(merge.numbered, merge.store, cur["max_seq"])
+        store = merge.store
+        if cur["dated"]:
+            months = merge.numbered.select(versioned.publication_month("publishedAt").alias("month")).distinct().collect()
+            store = versioned.read_months(store.sparkSession, cur, [r["month"] for r in months])
+        delta, new = incremental_merge(merge.numbered, store, cur["max_seq"])
         scored = store_ordered(backfill_sentiment(cut_lineage(delta), lexicon, modifiers))
         return versioned.append_delta(scored, root, merge.batch_id, cur["max_seq"]), new
     return versioned.write_store(backfilled(merge, lexicon, modifiers), root, batch_id=merge.batch_id, clean=True), merge.new_rows
@@ -227,10 +251,14 @@ def write_ticker_partitions(store: DataFrame, out_dir: str) -> None:
     Slices are range-partitioned on (Ticker, listing rank) so a hot ticker spreads over several
     tasks; each slice keeps its listing order through slice_rank.
     """
-    listing = news_listing(store).filter(F.col("Ticker").isNotNull())
+    _write_slices(news_listing(store.select("arrival_seq", "Ticker", "NewsID", "publishedAt", "title", "sentiment_score")), out_dir)
+
+
+def _write_slices(listing: DataFrame, out_dir: str) -> None:
+    listing = listing.filter(F.col("Ticker").isNotNull())
     firsts = listing.groupBy("Ticker").agg(F.min("rank").alias("_first"))
     sliced = listing.join(firsts, "Ticker").withColumn("slice_rank", (F.col("rank") - F.col("_first") + 1).cast("long"))
-    n = int(store.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = int(listing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         sliced.select("Ticker", *SLICE_COLUMNS)
         .repartitionByRange(n, "Ticker", "slice_rank")
@@ -242,8 +270,11 @@ def write_ticker_partitions(store: DataFrame, out_dir: str) -> None:
 
 
 def build_report(store: DataFrame, out_dir: str, include_all: bool = True) -> bool:
-    """Summary, full listing (unless switched off) and one slice per ticker."""
+    """Summary, full listing (unless switched off) and one slice per ticker, cut from the written listing."""
     if not write_report_tables(store, out_dir, include_all):
         return False
-    write_ticker_partitions(store, f"{out_dir}/tickers")
+    if include_all:
+        _write_slices(store.sparkSession.read.parquet(f"{out_dir}/listing"), f"{out_dir}/tickers")
+    else:
+        write_ticker_partitions(store, f"{out_dir}/tickers")
     return True

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions.keys import article_key, news_id
 from tickerpulse.operators import merge, pages
+from tickerpulse.operators.ordering import global_rank, without_repeats
 from tickerpulse.plans import jobs
 from tickerpulse.plans.inputs import Inputs
 from tickerpulse.plans.sql_parts import news_id as news_id_sql
@@ -102,8 +103,6 @@ _APPEND_COLUMNS = ["seq", "origin", "Ticker", "url", "NewsID", "ArticleKey"]
 
 def _with_position(rows: DataFrame) -> DataFrame:
     """Number the combined rows 1.. in merge order (stored first, then new rows)."""
-    from tickerpulse.operators.ordering import global_rank
-
     return global_rank(rows, [F.col("_order")], rank_col="seq")
 
 
@@ -112,16 +111,13 @@ def append_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_by_news_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _latest_merge(spark, data_dir)
-    numbered = _with_position(m.combined)
-    return merge.keep_first(numbered, ["NewsID"], [F.col("seq")]).select(*_APPEND_COLUMNS)
+    numbered = _with_position(_latest_merge(spark, data_dir).combined)
+    return without_repeats(numbered, ["NewsID"], "seq").select(*_APPEND_COLUMNS)
 
 
 def dedup_by_article_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _latest_merge(spark, data_dir)
-    numbered = _with_position(m.combined)
-    first = merge.keep_first(numbered, ["NewsID"], [F.col("seq")])
-    return merge.keep_first(first, ["ArticleKey"], [F.col("seq")]).select(*_APPEND_COLUMNS)
+    numbered = _with_position(_latest_merge(spark, data_dir).combined)
+    return without_repeats(numbered, ["NewsID", "ArticleKey"], "seq").select(*_APPEND_COLUMNS)
 
 
 def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
