@@ -29,12 +29,10 @@ def _band(n: Column) -> Column:
     return F.floor(F.log(n.cast("double")) / F.log(F.lit(1.2501))).cast("int")
 
 
-def near_duplicate_stories(store: DataFrame) -> DataFrame:
-    """(Ticker, arrival_seq_a, arrival_seq_b, similarity) for every pair of a ticker's rows with similarity of 0.8 or more.
+def similar_word_sets(store: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(Ticker, set, arrival_seq) of every row with words, and (a, b, similarity) of sets alike to 0.8 or more.
 
-    Similarity is the share of words in both texts among those in either, counting each lower-cased
-    run of letters and digits of title and description once. Copied rows count once; rows without
-    a ticker or without words are in no pair.
+    A set is named for its first row. Rows with equal sets are not paired.
     """
     rows = (
         store.where("Ticker IS NOT NULL").dropDuplicates(["arrival_seq"])
@@ -60,6 +58,16 @@ def near_duplicate_stories(store: DataFrame) -> DataFrame:
         .where(5 * F.col("_n") >= 4 * (F.col("_all") - F.col("_n")))
         .select("a", "b", (F.col("_n") / (F.col("_all") - F.col("_n"))).alias("similarity"))
     )
+    return members, both
+
+def near_duplicate_stories(store: DataFrame) -> DataFrame:
+    """(Ticker, arrival_seq_a, arrival_seq_b, similarity) for every pair of a ticker's rows with similarity of 0.8 or more.
+
+    Similarity is the share of words in both texts among those in either, counting each lower-cased
+    run of letters and digits of title and description once. Copied rows count once; rows without
+    a ticker or without words are in no pair.
+    """
+    members, both = similar_word_sets(store)
     same = members.select(F.col("set").alias("a"), F.col("set").alias("b"), F.lit(1.0).alias("similarity")).distinct()
     first = members.select(F.col("set").alias("a"), "Ticker", F.col("arrival_seq").alias("_x"))
     second = members.select(F.col("set").alias("b"), F.col("arrival_seq").alias("_y"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerpulse.operators import similar_stories, trends
+from tickerpulse.operators import digest, similar_stories, trends
 from tickerpulse.plans.inputs import Inputs
 from tickerpulse.plans.sql_parts import parsed_ts
 
@@ -21,6 +21,10 @@ def ticker_news_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFram
     return trends.volume_anomalies(Inputs(spark, data_dir).store)
 
 
+def weekly_news_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return digest.weekly_news_digest(Inputs(spark, data_dir).store)
+
+
 _ROWS = f"""
 s AS (SELECT DISTINCT ON (arrival_seq) arrival_seq, Ticker, {parsed_ts('publishedAt')} AS ts,
              list_distinct(list_transform(regexp_extract_all(coalesce(title, '') || ' ' || coalesce(description, ''), '[\\p{{L}}\\p{{Nd}}]+'),
@@ -59,7 +63,26 @@ SELECT Ticker, day, n, s / 30 AS mean_30d, sqrt(30 * q - s * s) / 30 AS sd_30d F
 WHERE k = 30 AND n >= 3 AND 30 * n > s AND (30 * n - s) * (30 * n - s) > 9 * (30 * q - s * s)
 """
 
+WEEKLY_NEWS_DIGEST_SQL = f"""
+WITH RECURSIVE {_ROWS},
+d AS (SELECT s.*, n.title, n.source, n.sentiment_score AS score FROM s
+      JOIN (SELECT DISTINCT ON (arrival_seq) * FROM news_store) n USING (arrival_seq)
+      WHERE s.Ticker IS NOT NULL AND ts >= (SELECT max(ts) FROM s) - INTERVAL 7 DAY),
+w AS (SELECT arrival_seq, Ticker, len(words) AS n, unnest(words) AS word FROM d),
+l AS (SELECT a.arrival_seq AS x, b.arrival_seq AS y FROM w a JOIN w b ON a.Ticker = b.Ticker AND a.word = b.word
+      GROUP BY ALL HAVING 5 * count(*) >= 4 * (any_value(a.n + b.n) - count(*))),
+c AS (SELECT arrival_seq AS x, arrival_seq AS y FROM d UNION SELECT c.x, l.y FROM c JOIN l ON c.y = l.x),
+g AS (SELECT x AS arrival_seq, min(y) AS story FROM c GROUP BY x),
+t AS (SELECT Ticker, arg_min(arrival_seq, (ts, arrival_seq)) AS lead_seq, count(DISTINCT source) AS n_sources, count(*) AS n_rows,
+             min(ts) AS first_ts, max(ts) AS last_ts, avg(score) FILTER (NOT isnan(score)) AS avg_sentiment
+      FROM d JOIN g USING (arrival_seq) GROUP BY Ticker, story),
+r AS (SELECT *, row_number() OVER (PARTITION BY Ticker ORDER BY n_sources DESC, n_rows DESC, last_ts DESC, lead_seq) AS rank FROM t)
+SELECT r.Ticker, CAST(rank AS INTEGER) AS rank, lead_seq, title, n_sources, n_rows, first_ts, last_ts, avg_sentiment
+FROM r JOIN d ON d.arrival_seq = lead_seq WHERE rank <= 5
+"""
+
 REFERENCE_SQL = {
+    "weekly_news_digest": WEEKLY_NEWS_DIGEST_SQL,
     "near_duplicate_stories": NEAR_DUPLICATE_STORIES_SQL,
     "ticker_trending_words": TICKER_TRENDING_WORDS_SQL,
     "ticker_news_volume_anomalies": TICKER_NEWS_VOLUME_ANOMALIES_SQL,
