@@ -71,3 +71,16 @@ def test_jobs_do_not_grow_with_the_runs(spark, words, watchlist, scratch_dir):
         assert [(r["url"], r["batch_id"]) for r in store.orderBy("arrival_seq").collect()] == [("u1", 0), *[(f"u{r}", r) for r in range(2, n + 1)]]
         assert [r["batch_id"] for r in versioned.versions(spark, root).orderBy("version").collect()] == [None, *range(1, n + 1)]
     assert spent[1] < 1.5 * spent[0]
+
+
+def test_a_csv_save_adds_only_the_rows_of_its_run(spark, words, watchlist, scratch_dir):
+    root = f"{scratch_dir}/csv"
+    for last in (2, 4):
+        pages = landed(spark, 1, [("NVDA", DAY, [("u1", "a", T1)], None)])
+        for run in range(2, last + 1):
+            pages = pages.unionByName(landed(spark, run, [("NVDA", DAY, [("u1", "b", T1), (f"u{run}", f"Plant {run}", T2)], None)]))
+        got = jobs.apply_runs_to_csv_store(spark, root, pages, watchlist, *words).orderBy("arrival_seq").collect()
+        assert [(r["url"], r["title"], r["batch_id"]) for r in got] == [("u1", "a", 1), *[(f"u{r}", f"Plant {r}", r) for r in range(2, last + 1)]]
+    paths = versioned.csv_version(spark, root)[1]
+    added = [[r["batch_id"] for r in versioned.read_news_csv(spark, p)[0].collect()] for p in paths]
+    assert [run for rows in added for run in rows] == [1, 2, 3, 4]
