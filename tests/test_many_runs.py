@@ -84,3 +84,12 @@ def test_a_csv_save_adds_only_the_rows_of_its_run(spark, words, watchlist, scrat
     paths = versioned.csv_version(spark, root)[1]
     added = [[r["batch_id"] for r in versioned.read_news_csv(spark, p)[0].collect()] for p in paths]
     assert [run for rows in added for run in rows] == [1, 2, 3, 4]
+
+
+def test_all_landed_files_are_one_micro_batch(spark, scratch_dir):
+    pages = [landed(spark, run, [("NVDA", DAY + dt.timedelta(run), [(f"u{run}", "Chips", T1)], None)]) for run in range(1, 5)]
+    for page in pages:
+        streaming.land_run(page, f"{scratch_dir}/landing")
+    rows, _ = streaming.ingest_pages_stream(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out")
+    assert rows.count() == 4
+    assert [d for d in os.listdir(f"{scratch_dir}/out/pages") if d.startswith("epoch=")] == ["epoch=0"]
