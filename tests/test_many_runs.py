@@ -93,3 +93,13 @@ def test_all_landed_files_are_one_micro_batch(spark, scratch_dir):
     rows, _ = streaming.ingest_pages_stream(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out")
     assert rows.count() == 4
     assert [d for d in os.listdir(f"{scratch_dir}/out/pages") if d.startswith("epoch=")] == ["epoch=0"]
+
+
+def test_each_applied_run_gets_its_summary(spark, words, watchlist, scratch_dir):
+    landing, out, root, summaries = (f"{scratch_dir}/{x}" for x in ("landing", "out", "store", "summaries"))
+    versioned.write_store(stored(spark, [("NVDA", "u0", "Chips", T1, 0.5, "positive", 0, 10)]), root, clean=True)
+    for run in (1, 2, 3):
+        streaming.land_run(landed(spark, run, [("NVDA", DAY, [(f"u{run}", f"Plant {run}", T1)], None)]), landing)
+    assert streaming.news_updates_stream(spark, landing, out, root, watchlist, *words, summary_dir=summaries).count() == 4
+    got = spark.read.parquet(summaries).orderBy("version").collect()
+    assert [(r["version"], r["Ticker"], r["article_count_total"]) for r in got] == [(2, "NVDA", 2), (3, "NVDA", 3), (4, "NVDA", 4)]
