@@ -103,3 +103,10 @@ def test_each_applied_run_gets_its_summary(spark, words, watchlist, scratch_dir)
     assert streaming.news_updates_stream(spark, landing, out, root, watchlist, *words, summary_dir=summaries).count() == 4
     got = spark.read.parquet(summaries).orderBy("version").collect()
     assert [(r["version"], r["Ticker"], r["article_count_total"]) for r in got] == [(2, "NVDA", 2), (3, "NVDA", 3), (4, "NVDA", 4)]
+
+
+def test_a_store_is_written_as_one_folder_per_run_at_once(spark, scratch_dir):
+    rows = stored(spark, [("A", f"u{i}", "same", t, None, "stale", i, 5) for i, t in ((1, T1), (1, T1), (2, None), (3, T2))])
+    record = versioned.write_run_folders(rows, f"{scratch_dir}/store")
+    assert record["version"] == 1 and len(record["paths"]) == 3
+    assert sorted(map(repr, versioned.read_store(spark, f"{scratch_dir}/store").collect())) == sorted(map(repr, rows.collect()))
