@@ -1,32 +1,45 @@
 """Pairs of stored articles of one ticker whose texts nearly repeat each other.
 
-An exact set-similarity join. Two word sets with enough in common share one of their rarest words,
-so only those meet; how many are needed follows from the size of the set. Articles with equal word
-sets are one set in the join and are paired off at the end. Common words thus hardly take part, and
-each word's group is split further by set size, since similar sets are about equally large.
+An exact set-similarity join. Two word sets are similar enough only if at most a ninth of their
+words, counted over both, is in one of them alone. So if words are dealt by hash into more parts than
+that, some part is the same in both sets, and only sets with an equal part meet. A part holds about
+four words, which unrelated texts seldom share, even if they use the same few hundred words. Those
+that do are told apart within the join by a bit pattern of each set. Articles with equal word sets
+are one set in the join and are paired off at the end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.text import distinct_words
 from tickerpulse.session import save_and_read
 
+# The words of two sets together fall into one of these levels, each a quarter above the one before.
+_LEVEL = "CAST(floor(ln({}) / ln(1.25)) AS INT)"
 
-def _ranked_sets(sets: DataFrame) -> DataFrame:
-    """(set, Ticker, n, rare): the rarest words of each set, as many as a similar one can't miss them all."""
-    words = sets.select("set", F.size("words").alias("n"), F.explode("words").alias("word"))
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = words.join(counts, "word").groupBy("set", "n").agg(F.sort_array(F.collect_list(F.struct("_n", "word"))).alias("_w"))
-    # n - ceil(4 n / 5) + 1 of them
-    return ranked.select("set", "n", F.expr("slice(_w.word, 1, CAST(n - (4 * n + 4) DIV 5 + 1 AS INT))").alias("rare"))
 
-
-def _band(n: Column) -> Column:
-    """Sets of which the larger has at most 5 words for 4 of the smaller are in the same band or in neighbouring ones."""
-    return F.floor(F.log(n.cast("double")) / F.log(F.lit(1.2501))).cast("int")
+def likely_pairs(words: DataFrame) -> DataFrame:
+    """(a, b) with every pair of a ticker's word sets that can be alike to 0.8 or more, the smaller set first; words is (set, Ticker, words)."""
+    hashed = words.select("set", "Ticker", F.size("words").alias("n"), F.transform("words", lambda w: F.xxhash64(w)).alias("_h"))
+    # Differing bits are differing words, if not all of them.
+    bits = F.expr("aggregate(_h, 0L, (x, h) -> x ^ shiftleft(1L, CAST(shiftrightunsigned(h, 58) AS INT)))")
+    levels = F.expr(f"sequence({_LEVEL.format('n + (4 * n + 4) DIV 5')}, {_LEVEL.format('n + 5 * n DIV 4')})")
+    parts = F.expr("CAST(floor(pow(1.25, _level + 1) / 9) AS INT)")
+    part = F.expr("transform(sequence(0, _last), p -> struct(p, aggregate(filter(_h, h -> pmod(h, _last + 1) = p), 0L, (x, h) -> x ^ h)))")
+    keys = (
+        hashed.select("*", bits.alias("bits"), F.explode(levels).alias("_level")).withColumn("_last", parts)
+        .select("set", "Ticker", "n", "bits", "_level", F.explode(part).alias("_part"))
+        .select(F.xxhash64("Ticker", "_level", "_part").alias("key"), "set", "n", "bits")
+    )
+    keys = keys.repartition("key")
+    a, b = keys.alias("a"), keys.alias("b")
+    ordered = "(a.n < b.n OR a.n = b.n AND a.set < b.set) AND 5 * a.n >= 4 * b.n"
+    return (
+        a.join(b, F.expr(f"a.key = b.key AND {ordered} AND bit_count(a.bits ^ b.bits) <= (a.n + b.n) DIV 9"))
+        .select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
+    )
 
 
 def similar_word_sets(store: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -43,16 +56,8 @@ def similar_word_sets(store: DataFrame) -> tuple[DataFrame, DataFrame]:
     sets = rows.groupBy("Ticker", "_key").agg(F.min("arrival_seq").alias("set"))
     members = save_and_read(rows.select("Ticker", "_key", "arrival_seq").join(sets, ["Ticker", "_key"]).select("Ticker", "set", "arrival_seq"), "story-sets")
     words = rows.join(sets.select("set"), F.col("arrival_seq") == F.col("set")).select("set", "Ticker", "words")
-
-    rare = save_and_read(_ranked_sets(words).join(words.select("set", "Ticker"), "set"), "story-rare-words")
-    band = _band(F.col("n"))
-    large = rare.select("Ticker", F.explode("rare").alias("word"), band.alias("band"), F.col("set").alias("b"), F.col("n").alias("nb"))
-    small = rare.select("Ticker", F.explode("rare").alias("word"), F.array(band, band + 1).alias("_bands"), F.col("set").alias("a"), F.col("n").alias("na"))
-    small = small.select("Ticker", "word", F.explode("_bands").alias("band"), "a", "na")
-    ordered = (F.col("na") < F.col("nb")) | ((F.col("na") == F.col("nb")) & (F.col("a") < F.col("b")))
-    candidates = small.join(large, ["Ticker", "word", "band"]).where(ordered & (5 * F.col("na") >= 4 * F.col("nb"))).select("a", "b").distinct()
     both = (
-        candidates.join(words.select(F.col("set").alias("a"), F.col("words").alias("_a")), "a")
+        save_and_read(likely_pairs(words), "story-pairs").join(words.select(F.col("set").alias("a"), F.col("words").alias("_a")), "a")
         .join(words.select(F.col("set").alias("b"), F.col("words").alias("_b")), "b")
         .select("a", "b", F.size(F.array_intersect("_a", "_b")).alias("_n"), (F.size("_a") + F.size("_b")).alias("_all"))
         .where(5 * F.col("_n") >= 4 * (F.col("_all") - F.col("_n")))
