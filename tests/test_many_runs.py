@@ -110,3 +110,29 @@ def test_a_store_is_written_as_one_folder_per_run_at_once(spark, scratch_dir):
     record = versioned.write_run_folders(rows, f"{scratch_dir}/store")
     assert record["version"] == 1 and len(record["paths"]) == 3
     assert sorted(map(repr, versioned.read_store(spark, f"{scratch_dir}/store").collect())) == sorted(map(repr, rows.collect()))
+
+
+def test_collecting_more_runs_takes_no_more_jobs(spark, words, scratch_dir):
+    """Made-up articles, two a day, collected by runs that look back two days."""
+    start, spent = dt.datetime(2025, 3, 1, 12), []
+    days = [start + dt.timedelta(days=i) for i in range(12)]
+    articles = [
+        (2 * i + k, ("Paper",), None, f"Acme news {i} {k}", None, f"http://p/{i}/{k}", f"{day:%Y-%m-%dT%H:%M:%SZ}", None, "en")
+        for i, day in enumerate(days) for k in (0, 1)
+    ]
+    corpus = spark.createDataFrame(
+        articles, "article_id long, source struct<name: string>, author string, title string, description string, url string, "
+        "publishedAt string, content string, language string",
+    )
+    tickers = spark.createDataFrame([("ACME", 0)], "Ticker string, ticker_pos int")
+    companies = spark.createDataFrame([("ACME", "Acme Inc", "Acme")], "Ticker string, longName string, shortName string")
+    for n in (3, 12):
+        runs = spark.createDataFrame(
+            [(i + 1, day, 2, 1, 1, 100) for i, day in enumerate(days[:n])], "batch_id long, as_of timestamp, days int, step_days int, max_pages int, page_size int"
+        )
+        before = jobs_so_far(spark)
+        store = jobs.collect_ticker_news(spark, f"{scratch_dir}/store-{n}", corpus, tickers, companies, runs, *words)
+        spent.append(jobs_so_far(spark) - before)
+        assert store.count() == 2 * n and store.select("batch_id").distinct().count() == n
+        assert versioned.versions(spark, f"{scratch_dir}/store-{n}").count() == n
+    assert spent[1] <= spent[0] + 10
