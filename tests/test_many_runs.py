@@ -3,12 +3,16 @@
 import datetime as dt
 import os
 import random
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from test_values import DAY, T1, T2, landed, stored, watchlist, words
 
 from tickerpulse.operators import merge
+from tickerpulse.operators.growth import successive_summaries
+from tickerpulse.operators.report import LABELS, ticker_summary
 from tickerpulse.plans import jobs
 from tickerpulse.sources import store as versioned
 from tickerpulse.streaming import queries as streaming
@@ -136,3 +140,37 @@ def test_collecting_more_runs_takes_no_more_jobs(spark, words, scratch_dir):
         assert store.count() == 2 * n and store.select("batch_id").distinct().count() == n
         assert versioned.versions(spark, f"{scratch_dir}/store-{n}").count() == n
     assert spent[1] <= spent[0] + 10
+
+
+def test_summaries_of_all_versions_equal_one_summary_each(spark, scratch_dir):
+    """Made-up rows: articles leave the windows as newer ones arrive, some have no time, ticker or score."""
+    draw, root = random.Random(5), f"{scratch_dir}/store"
+
+    def some(run):
+        times = [None, "soon", *[f"{DAY + dt.timedelta(days=run * 4 - draw.randrange(40))}T0{draw.randrange(10)}:00:00Z" for _ in range(12)]]
+        return stored(spark, [
+            (draw.choice(["A", "B", None, f"R{run}"]), f"u{run}-{i}", "x", t, draw.choice([None, float("nan"), 0.1234, -0.4321, 0.0005]), draw.choice([None, *LABELS]), run, 100 * run + i)
+            for i, t in enumerate(times)
+        ])
+
+    records = [versioned.write_store(stored(spark, [("A", "u", "x", "never", 0.5, "positive", 0, 1)]), root, clean=True)]
+    records += [versioned.append_delta(some(run) if run != 3 else some(run).limit(0), root, run, None) for run in range(1, 7)]
+    numbers = [r["version"] for r in records]
+    got = successive_summaries(versioned.read_growth(spark, records), numbers)
+    expected = [(*row, r["version"]) for r in records for row in ticker_summary(versioned.read_version(spark, r)).collect()]
+    assert got.schema["article_count_1d"].dataType == ticker_summary(versioned.read_store(spark, root)).schema["article_count_1d"].dataType
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, expected))
+
+
+def test_summaries_take_no_more_jobs_for_more_runs(spark, words, watchlist, scratch_dir):
+    spent = []
+    for n in (2, 8):
+        landing, out, root, summaries = (f"{scratch_dir}/{x}-{n}" for x in ("landing", "out", "store", "summaries"))
+        versioned.write_store(stored(spark, [("NVDA", "u0", "Chips", T1, 0.5, "positive", 0, 10)]), root, clean=True)
+        pages = [landed(spark, run, [("NVDA", DAY, [(f"u{run}", f"Plant {run}", T1)], None)]) for run in range(1, n + 1)]
+        streaming.land_run(reduce(DataFrame.unionByName, pages), landing)
+        before = jobs_so_far(spark)
+        streaming.news_updates_stream(spark, landing, out, root, watchlist, *words, summary_dir=summaries)
+        spent.append(jobs_so_far(spark) - before)
+        assert spark.read.parquet(summaries).count() == n
+    assert spent[1] < 1.5 * spent[0]
