@@ -116,6 +116,26 @@ def test_a_store_is_written_as_one_folder_per_run_at_once(spark, scratch_dir):
     assert sorted(map(repr, versioned.read_store(spark, f"{scratch_dir}/store").collect())) == sorted(map(repr, rows.collect()))
 
 
+def test_compaction_copies_rows_with_their_folders_by_month(spark, scratch_dir):
+    """Run folders of a store with unknown keys hold one file each; one with right keys is still read by month afterwards."""
+    months = [f"2025-{m:02d}-03T10:00:00Z" for m in range(1, 7)]
+    rows = stored(spark, [("A", f"u{i}", f"t{i}", t, None, None, 1, i) for i, t in enumerate(months)])
+
+    def files(record):
+        return [f for p in record["paths"] for _, _, names in os.walk(p) for f in names if f.endswith(".parquet")]
+
+    root = f"{scratch_dir}/unknown"
+    assert len(files(versioned.write_run_folders(rows, root))) == 1
+    assert jobs.compact_store(spark, root).count() == 6
+    root = f"{scratch_dir}/known"
+    versioned.write_store(rows.where("arrival_seq < 3"), root, clean=True)
+    versioned.append_delta(rows.where("arrival_seq >= 3"), root, 1, None)
+    assert jobs.compact_store(spark, root).count() == 6
+    record = versioned.current_version(spark, root)
+    assert len(record["paths"]) == 1 and record["clean"] and record["dated"] and record["max_seq"] == 5
+    assert [r["url"] for r in versioned.read_months(spark, record, [dt.date(2025, 5, 1)]).collect()] == ["u4"]
+
+
 def test_collecting_more_runs_takes_no_more_jobs(spark, words, scratch_dir):
     """Made-up articles, two a day, collected by runs that look back two days."""
     start, spent = dt.datetime(2025, 3, 1, 12), []
