@@ -57,3 +57,24 @@ def test_groups_match_all_pairs(spark, size, percent):
 
 def test_no_documents_give_no_groups(spark):
     assert ngram_join.ngram_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_around_a_common_passage_are_not_compared_in_full(spark, monkeypatch):
+    """Made-up texts that hold one passage between an opening and an ending, each of which others use too, but no two are alike."""
+    rng, compared, save = random.Random(3), [], ngram_join.save_and_read
+
+    def some(n):
+        return " ".join("".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(n))
+
+    def watch(df, job):
+        saved = save(df, job)
+        compared.append(saved.count() if job == "ngram-pairs" else 0)
+        return saved
+
+    monkeypatch.setattr(ngram_join, "save_and_read", watch)
+    openings, passage, endings = [some(12) for _ in range(6)], some(60), [some(12) for _ in range(6)]
+    rows = [(6 * i + j, f"{a} {passage} {b}") for i, a in enumerate(openings) for j, b in enumerate(endings)]
+    got = ngram_join.ngram_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == plain_groups(rows, 5, 80)
+    assert all(r["component_id"] == r["doc_id"] for r in got)
+    assert sum(compared) <= 5
